@@ -123,3 +123,11 @@ SELECT doc_id, rule, count(*) AS count FROM flags WHERE rule IS NOT NULL GROUP B
 UNION ALL
 SELECT doc_id, 'repeated_key' AS rule, count(*) AS count FROM stay_docs GROUP BY doc_id HAVING count(*) > 1
 """
+
+# Current stays (cs) and current rooms (cr) as common table expressions for the SQL checks.
+CURRENT_CTES = """
+cs AS (SELECT * FROM stay_docs
+       QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY loaded_at DESC) = 1),
+cr AS (SELECT * FROM room_docs
+       QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY loaded_at DESC) = 1)
+"""

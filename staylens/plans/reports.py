@@ -19,7 +19,7 @@ from staylens.operators.buckets import (
     terms_remainder,
     total_hits,
 )
-from staylens.plans.collections import read_current_stays
+from staylens.plans.collections import CURRENT_CTES, read_current_stays
 from staylens.session import new_run_folder
 from staylens.sources.results import write_result_json, read_result_json
 
@@ -154,3 +154,72 @@ def run_guest_visit_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_service_counts_per_year(spark: SparkSession, root: str) -> DataFrame:
     return service_counts_per_year(read_current_stays(spark, root, ["arriving_date", "services"]))
 
+
+
+# ---- SQL stating the same results (DuckDB dialect), used as an independent check ----------------
+
+_HISTOGRAM_SQL = """
+WITH {ctes},
+c AS (SELECT date_trunc('{unit}', arriving_date)::DATE AS b, count(*) AS n
+      FROM cs WHERE arriving_date IS NOT NULL GROUP BY 1),
+r AS (SELECT unnest(generate_series(min(b), max(b), INTERVAL 1 {unit}))::DATE AS b FROM c)
+SELECT epoch_ms(r.b::TIMESTAMP) AS key, strftime(r.b, '%Y-%m-%dT00:00:00.000Z') AS key_as_string,
+       coalesce(c.n, 0)::BIGINT AS doc_count
+FROM r LEFT JOIN c USING (b)
+"""
+
+_TOP_ROOMS_PER_BUCKET_SQL = """
+WITH {ctes},
+d AS (SELECT date_trunc('{unit}', arriving_date)::DATE AS b, room_id FROM cs WHERE arriving_date IS NOT NULL),
+h AS (SELECT b, count(*) AS n FROM d GROUP BY b),
+r AS (SELECT unnest(generate_series(min(b), max(b), INTERVAL 1 {unit}))::DATE AS b FROM h),
+rc AS (SELECT b, room_id, count(*) AS room_count FROM d WHERE room_id IS NOT NULL GROUP BY b, room_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY b ORDER BY room_count DESC, CAST(room_id AS VARCHAR)) AS rank
+           FROM rc),
+kept AS (SELECT * FROM ranked WHERE rank <= 10),
+tot AS (SELECT b, sum(room_count) AS t FROM rc GROUP BY b),
+ks AS (SELECT b, sum(room_count) AS k FROM kept GROUP BY b)
+SELECT epoch_ms(r.b::TIMESTAMP) AS key, strftime(r.b, '%Y-%m-%dT00:00:00.000Z') AS key_as_string,
+       coalesce(h.n, 0)::BIGINT AS doc_count, kept.rank::INT AS rank, kept.room_id,
+       kept.room_count::BIGINT AS room_count,
+       (coalesce(tot.t, 0) - coalesce(ks.k, 0))::BIGINT AS sum_other_doc_count
+FROM r LEFT JOIN h USING (b) LEFT JOIN kept USING (b) LEFT JOIN tot USING (b) LEFT JOIN ks USING (b)
+"""
+
+ARRIVAL_HISTOGRAM_SQL = _HISTOGRAM_SQL.format(ctes=CURRENT_CTES, unit="year")
+ARRIVAL_HISTOGRAM_MONTHLY_SQL = _HISTOGRAM_SQL.format(ctes=CURRENT_CTES, unit="month")
+ARRIVALS_BY_YEAR_SQL = _TOP_ROOMS_PER_BUCKET_SQL.format(ctes=CURRENT_CTES, unit="year")
+TOP_ROOMS_PER_MONTH_SQL = _TOP_ROOMS_PER_BUCKET_SQL.format(ctes=CURRENT_CTES, unit="month")
+
+TOP_ROOMS_SQL = f"""
+WITH {CURRENT_CTES},
+rc AS (SELECT room_id, count(*) AS room_count FROM cs WHERE room_id IS NOT NULL GROUP BY room_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY room_count DESC, CAST(room_id AS VARCHAR)) AS rank FROM rc)
+SELECT rank::INT AS rank, room_id, room_count::BIGINT AS room_count,
+       ((SELECT sum(room_count) FROM rc) - (SELECT sum(room_count) FROM ranked WHERE rank <= 10))::BIGINT
+         AS sum_other_doc_count
+FROM ranked WHERE rank <= 10
+"""
+
+COUNT_STAYS_IN_PERIOD_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT count(*)::BIGINT AS hits FROM cs
+WHERE arriving_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
+GUEST_VISIT_COUNTS_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT client_id, count(*)::BIGINT AS stays, coalesce(sum(staying_period), 0)::BIGINT AS nights,
+       count(DISTINCT room_id)::BIGINT AS rooms, min(arriving_date) AS first_arrival,
+       max(arriving_date) AS last_arrival
+FROM cs WHERE client_id IS NOT NULL GROUP BY client_id
+"""
+
+SERVICE_COUNTS_PER_YEAR_SQL = f"""
+WITH {CURRENT_CTES},
+s AS (SELECT DISTINCT doc_id, year(arriving_date) AS y, lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS svc
+      FROM (SELECT doc_id, arriving_date, unnest(services) AS x FROM cs
+            WHERE arriving_date IS NOT NULL AND services IS NOT NULL))
+SELECT y::INT AS year, svc AS service, count(*)::BIGINT AS stays
+FROM s WHERE svc IS NOT NULL AND svc <> '' GROUP BY 1, 2
+"""

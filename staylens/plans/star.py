@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staylens.functions.scalar import flatten_newlines, stay_cost, stringify_array
 from staylens.operators.ranking import number_rows
 from staylens.operators.relational import grouped_count, join_dimension, sql_over_views
-from staylens.plans.collections import read_current_rooms, read_current_stays
+from staylens.plans.collections import CURRENT_CTES, read_current_rooms, read_current_stays
 from staylens.session import new_run_folder
 from staylens.sources import csv as csv_io
 
@@ -257,3 +257,88 @@ def run_sql_room_popularity(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "star-sql")
     tables = export_star_schema(read_current_stays(spark, root), read_current_rooms(spark, root), out)
     return sql_room_popularity(spark, tables["paths"]["living"], tables["paths"]["room"])
+
+
+# ---- SQL stating the same results (DuckDB dialect), used as an independent check ----------------
+
+ROOM_DIMENSION_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT doc_id AS Id, replace(description, chr(10), ' ') AS Description, day_price AS Day_price
+FROM cr WHERE description IS NOT NULL AND day_price IS NOT NULL
+"""
+
+CLIENT_DIMENSION_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT doc_id AS stay_id, client_id AS Id, replace(card, chr(10), ' ') AS Card
+FROM cs WHERE client_id IS NOT NULL AND card IS NOT NULL
+"""
+
+CLIENT_DIMENSION_DISTINCT_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT client_id AS Id, replace(card, chr(10), ' ') AS Card, count(*)::BIGINT AS stays
+FROM cs WHERE client_id IS NOT NULL AND card IS NOT NULL GROUP BY 1, 2
+"""
+
+STAY_FACT_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT doc_id AS Id, client_id AS Client_id, room_id AS Room_id, arriving_date AS Arriving_date,
+       staying_period AS Staying_period, '[' || array_to_string(services, ', ') || ']' AS Services
+FROM cs
+WHERE client_id IS NOT NULL AND card IS NOT NULL AND arriving_date IS NOT NULL
+  AND staying_period IS NOT NULL AND services IS NOT NULL AND room_id IS NOT NULL
+"""
+
+ROOM_POPULARITY_CHECK_SQL = f"""
+WITH {CURRENT_CTES},
+p AS (SELECT room_id, count(*) AS total_stays FROM cs WHERE room_id IS NOT NULL GROUP BY room_id)
+SELECT p.room_id AS Room_id, replace(cr.description, chr(10), ' ') AS Description, cr.day_price AS Day_price,
+       p.total_stays::BIGINT AS total_stays,
+       (row_number() OVER (ORDER BY p.total_stays DESC, p.room_id))::INT AS rank
+FROM p JOIN cr ON p.room_id = cr.doc_id
+"""
+
+ROOM_POPULARITY_BY_YEAR_SQL = f"""
+WITH {CURRENT_CTES},
+p AS (SELECT year(arriving_date) AS year, room_id, count(*) AS total_stays FROM cs
+      WHERE room_id IS NOT NULL AND arriving_date IS NOT NULL GROUP BY 1, 2)
+SELECT p.year::INT AS year, p.room_id AS Room_id, replace(cr.description, chr(10), ' ') AS Description,
+       cr.day_price AS Day_price, p.total_stays::BIGINT AS total_stays,
+       (row_number() OVER (PARTITION BY p.year ORDER BY p.total_stays DESC, p.room_id))::INT AS rank
+FROM p JOIN cr ON p.room_id = cr.doc_id
+"""
+
+STAYS_WITH_ROOMS_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT cs.doc_id AS stay_id, cs.client_id, cs.room_id, cs.arriving_date, cs.staying_period, cr.day_price,
+       cs.staying_period::BIGINT * cr.day_price AS cost
+FROM cs JOIN cr ON cs.room_id = cr.doc_id
+"""
+
+ROOM_CLASS_POPULARITY_SQL = f"""
+WITH {CURRENT_CTES},
+k AS (SELECT doc_id, CASE WHEN description IS NOT NULL THEN lower(regexp_extract(
+        regexp_replace(split_part(description, chr(10), 1), '^\\s+', ''), '^(\\S+)', 1)) END AS room_class
+      FROM cr)
+SELECT k.room_class, count(DISTINCT k.doc_id)::BIGINT AS rooms, count(*)::BIGINT AS stays,
+       coalesce(sum(cs.staying_period), 0)::BIGINT AS nights
+FROM cs JOIN k ON cs.room_id = k.doc_id GROUP BY k.room_class
+"""
+
+EXPORT_STAR_SCHEMA_SQL = STAY_FACT_SQL
+
+STAR_CSV_ROUND_TRIP_SQL = f"""
+WITH {CURRENT_CTES}
+SELECT client_id AS Id, card AS Card FROM cs WHERE client_id IS NOT NULL AND card IS NOT NULL
+"""
+
+SQL_ROOM_POPULARITY_SQL = f"""
+WITH {CURRENT_CTES},
+living AS (SELECT * FROM cs WHERE client_id IS NOT NULL AND card IS NOT NULL AND arriving_date IS NOT NULL
+             AND staying_period IS NOT NULL AND services IS NOT NULL AND room_id IS NOT NULL),
+rooms AS (SELECT * FROM cr WHERE description IS NOT NULL AND day_price IS NOT NULL),
+p AS (SELECT room_id, count(*) AS total_stays FROM living GROUP BY room_id)
+SELECT p.room_id AS Room_id, replace(rooms.description, chr(10), ' ') AS Description, rooms.day_price AS Day_price,
+       p.total_stays::BIGINT AS total_stays,
+       (row_number() OVER (ORDER BY p.total_stays DESC, p.room_id))::INT AS rank
+FROM p JOIN rooms ON p.room_id = rooms.doc_id
+"""
