@@ -27,7 +27,7 @@ def cast_key(col: str | Column, to: str = "bigint") -> Column:
 
 def parse_date(col: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date; text that is not a real date in ``fmt`` gives null."""
-    return F.try_to_date(_c(col), F.lit(fmt)) if hasattr(F, "try_to_date") else F.to_date(_c(col), fmt)
+    return F.try_to_date(_c(col), fmt)
 
 
 def join_array(col: str | Column, sep: str = " ") -> Column:
