@@ -19,6 +19,7 @@ from staylens.operators.buckets import (
     terms_remainder,
     total_hits,
 )
+from staylens.operators.sketches import sharded_top_terms
 from staylens.plans.collections import CURRENT_CTES, read_current_stays
 from staylens.session import new_run_folder
 from staylens.sources.results import write_result_json, read_result_json
@@ -109,6 +110,36 @@ def service_counts_per_year(stays: DataFrame) -> DataFrame:
     )
 
 
+def approx_top_rooms_per_year(stays: DataFrame, size: int = 10, shards: int = 8) -> DataFrame:
+    """Yearly buckets with the top rooms counted per shard of stays, with per-row and per-bucket error bounds."""
+    dated = stays.filter(F.col("arriving_date").isNotNull()).select(
+        "doc_id", F.trunc("arriving_date", "year").alias("bucket"), "room_id"
+    )
+    hist = date_histogram(dated.withColumnRenamed("bucket", "_d"), "_d", "year")
+    kept = sharded_top_terms(dated, "bucket", "room_id", "doc_id", size, shards)
+    totals = term_counts(dated, ["bucket"], "room_id").groupBy("bucket").agg(F.sum("room_count").alias("_total"))
+    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"))
+    bounds = kept.select("bucket", "doc_count_error_upper_bound").distinct()
+    out = (
+        hist.join(kept.drop("doc_count_error_upper_bound"), "bucket", "left")
+        .join(bounds, "bucket", "left").join(totals, "bucket", "left").join(kept_sum, "bucket", "left")
+    )
+    return out.select(
+        "key", "doc_count", F.col("rank").cast("int"), "room_id", F.col("room_count").cast("bigint"),
+        F.col("error").cast("bigint"),
+        F.coalesce("doc_count_error_upper_bound", F.lit(0)).cast("bigint").alias("doc_count_error_upper_bound"),
+        (F.coalesce("_total", F.lit(0)) - F.coalesce("_kept", F.lit(0))).cast("bigint").alias("sum_other_doc_count"),
+    )
+
+
+def approx_distinct_guests_per_year(stays: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Stays (exact) and distinct guests (HyperLogLog++) per arrival year."""
+    known = stays.filter(F.col("arriving_date").isNotNull() & F.col("client_id").isNotNull())
+    return known.groupBy(F.year("arriving_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("stays"), F.approx_count_distinct("client_id", rsd).cast("bigint").alias("guests")
+    )
+
+
 # ---- jobs over stored tables ------------------------------------------------------------------
 
 _DATE_ROOM = ["doc_id", "arriving_date", "room_id", "loaded_at"]
@@ -151,6 +182,14 @@ def run_guest_visit_counts(spark: SparkSession, root: str) -> DataFrame:
     return guest_visit_counts(read_current_stays(spark, root, cols))
 
 
+def run_approx_top_rooms_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return approx_top_rooms_per_year(read_current_stays(spark, root, _DATE_ROOM))
+
+
+def run_approx_distinct_guests_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return approx_distinct_guests_per_year(read_current_stays(spark, root, ["client_id", "arriving_date"]))
+
+
 def run_service_counts_per_year(spark: SparkSession, root: str) -> DataFrame:
     return service_counts_per_year(read_current_stays(spark, root, ["arriving_date", "services"]))
 
