@@ -103,14 +103,27 @@ def histogram_with_top_terms(
     One row per (bucket, rank); a bucket with no ranked value gives one row with null rank, value and count.
     Columns: key, key_as_string, doc_count, rank, <term_field>, room_count, sum_other_doc_count.
     """
-    dated = df.filter(F.col(date_field).isNotNull()).select(
-        bucket_start(date_field, interval).alias("bucket"), F.col(term_field)
+    counts = (
+        df.filter(F.col(date_field).isNotNull())
+        .groupBy(bucket_start(date_field, interval).alias("bucket"), F.col(term_field))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    hist = date_histogram(dated.withColumnRenamed("bucket", "_d"), "_d", interval)
-    counts = term_counts(dated, ["bucket"], term_field)
-    kept = nested_terms(counts, ["bucket"], term_field, size)
-    rest = terms_remainder(counts, kept, ["bucket"])
-    out = (
+    return top_terms_report(counts, term_field, interval, size)
+
+
+def top_terms_report(counts: DataFrame, term_field: str, interval: str = "year", size: int = 10) -> DataFrame:
+    """The bucket report from counts ``(bucket, <term_field> or null, n)`` (rows with n = 0 are ignored)."""
+    counts = counts.filter(F.col("n") > 0)
+    per_bucket = counts.groupBy("bucket").agg(F.sum("n").cast("bigint").alias("doc_count"))
+    buckets = bucket_range(per_bucket, "bucket", interval)
+    hist = buckets.join(F.broadcast(per_bucket), "bucket", "left").select(
+        "bucket", bucket_key("bucket").alias("key"), bucket_key_as_string("bucket").alias("key_as_string"),
+        F.coalesce(F.col("doc_count"), F.lit(0)).cast("bigint").alias("doc_count"),
+    )
+    term = counts.filter(F.col(term_field).isNotNull()).withColumnRenamed("n", "room_count")
+    kept = nested_terms(term, ["bucket"], term_field, size)
+    rest = terms_remainder(term, kept, ["bucket"])
+    return (
         hist.join(kept, "bucket", "left")
         .join(rest, "bucket", "left")
         .select(
@@ -121,4 +134,3 @@ def histogram_with_top_terms(
             F.coalesce(F.col("sum_other_doc_count"), F.lit(0)).cast("bigint").alias("sum_other_doc_count"),
         )
     )
-    return out
