@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.scalar import bucket_key, bucket_key_as_string, bucket_start
 from staylens.operators.ranking import top_k_per_group
+from staylens.session import materialize
 
 _STEP = {"year": "INTERVAL 1 YEAR", "month": "INTERVAL 1 MONTH"}
 
@@ -108,7 +109,7 @@ def histogram_with_top_terms(
         .groupBy(bucket_start(date_field, interval).alias("bucket"), F.col(term_field))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return top_terms_report(counts, term_field, interval, size)
+    return top_terms_report(materialize(counts), term_field, interval, size)
 
 
 def top_terms_report(counts: DataFrame, term_field: str, interval: str = "year", size: int = 10) -> DataFrame:

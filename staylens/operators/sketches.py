@@ -24,10 +24,24 @@ def sharded_top_terms(
 
     Columns: bucket, rank, <field>, room_count, error, doc_count_error_upper_bound.
     """
+    return top_terms_from_shard_counts(shard_counts(df, bucket, field, doc_key, shards), bucket, field, size,
+                                       shard_size, tiebreak)
+
+
+def shard_counts(df: DataFrame, bucket: str, field: str, doc_key: str, shards: int = 8) -> DataFrame:
+    """Rows per (bucket, shard, value), the shard being a hash of the document key; null values kept."""
+    keyed = df.withColumn("_shard", F.pmod(F.xxhash64(doc_key), F.lit(shards)))
+    return keyed.groupBy(bucket, "_shard", field).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def top_terms_from_shard_counts(
+    counts: DataFrame, bucket: str, field: str, size: int = 10, shard_size: int | None = None,
+    tiebreak: Column | None = None,
+) -> DataFrame:
+    """The merge step of ``sharded_top_terms`` over per-shard counts (bucket, _shard, value, _n)."""
     shard_size = shard_size or int(size * 1.5 + 10)
     tb = tiebreak if tiebreak is not None else F.col(field).cast("string")
-    keyed = df.filter(F.col(field).isNotNull()).withColumn("_shard", F.pmod(F.xxhash64(doc_key), F.lit(shards)))
-    per_shard = keyed.groupBy(bucket, "_shard", field).agg(F.count(F.lit(1)).alias("_n"))
+    per_shard = counts.filter(F.col(field).isNotNull())
     reported = top_k_per_group(per_shard, [bucket, "_shard"], [F.col("_n").desc(), tb.asc()], shard_size, "_r")
     thresholds = reported.groupBy(bucket, "_shard").agg(
         F.when(F.count(F.lit(1)) >= shard_size, F.min("_n")).otherwise(F.lit(0)).alias("_t")

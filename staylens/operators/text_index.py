@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from staylens.functions.text import RUSSIAN_STOP_WORDS, add_russian_stem, is_stop_word, words
 
 
-def tokenize(df: DataFrame, key: str, field: str) -> DataFrame:
-    """(key, pos, token): every lower-cased word occurrence of ``field``, 0-based position, repeats kept."""
-    return df.select(key, F.posexplode(words(field)).alias("pos", "token"))
+def tokenize(df: DataFrame, key: str, field: str, carry: list[str] | None = None) -> DataFrame:
+    """(key, pos, token): every lower-cased word occurrence of ``field``, 0-based position, repeats kept.
+
+    ``carry`` names columns copied onto every word row (to avoid joining them back later).
+    """
+    return df.select(key, *(carry or []), F.posexplode(words(field)).alias("pos", "token"))
 
 
 def remove_stop_words(tokens: DataFrame, stop_words=RUSSIAN_STOP_WORDS) -> DataFrame:
@@ -30,9 +33,9 @@ def stem_tokens(tokens: DataFrame) -> DataFrame:
     return add_russian_stem(tokens, "token", "term")
 
 
-def analyze(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_WORDS) -> DataFrame:
-    """(key, pos, token, term) for the non-stop words of ``field``."""
-    return stem_tokens(remove_stop_words(tokenize(df, key, field), stop_words))
+def analyze(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_WORDS, carry: list[str] | None = None) -> DataFrame:
+    """(key, pos, token, term) for the non-stop words of ``field`` (plus ``carry`` columns)."""
+    return stem_tokens(remove_stop_words(tokenize(df, key, field, carry), stop_words))
 
 
 def term_frequencies(analyzed: DataFrame, key: str) -> DataFrame:
@@ -77,10 +80,14 @@ def query_terms(spark: SparkSession, query: str, stop_words=RUSSIAN_STOP_WORDS)
     return analyze(one, "qid", "text", stop_words).select("term").distinct()
 
 
-def match_terms(doc_terms: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    """(key, matched): documents sharing at least one of ``terms``, with the number of distinct shared terms."""
-    shared = doc_terms.select(key, "term").join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
-    return shared.groupBy(key).agg(F.countDistinct("term").alias("matched"))
+def match_terms(doc_terms: DataFrame, terms: DataFrame, key: str, carry: list[str] | None = None) -> DataFrame:
+    """(key, matched): documents sharing at least one of ``terms``, with the number of distinct shared terms.
+
+    The query terms are few (bounded by the query's length), so they are broadcast.
+    """
+    carry = carry or []
+    shared = doc_terms.select(key, *carry, "term").join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
+    return shared.groupBy(key, *carry).agg(F.countDistinct("term").alias("matched"))
 
 
 def lookup_postings(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:

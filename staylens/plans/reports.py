@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.operators.buckets import (
+    bucket_range,
     date_histogram,
     histogram_with_top_terms,
     nested_terms,
@@ -19,9 +20,10 @@ from staylens.operators.buckets import (
     terms_remainder,
     total_hits,
 )
-from staylens.operators.sketches import sharded_top_terms
+from staylens.functions.scalar import bucket_key
+from staylens.operators.sketches import shard_counts, top_terms_from_shard_counts
 from staylens.plans.collections import CURRENT_CTES, read_current_stays
-from staylens.session import new_run_folder
+from staylens.session import materialize, new_run_folder
 from staylens.sources.results import write_result_json, read_result_json
 
 BUCKETS_SCHEMA = T.ArrayType(
@@ -61,7 +63,7 @@ def nest_buckets(flat: DataFrame) -> DataFrame:
 
 def top_rooms(stays: DataFrame, size: int = 10) -> DataFrame:
     """The ``size`` rooms with most stays, ties by room id as text, and the stays in all other rooms."""
-    counts = term_counts(stays.withColumn("_all", F.lit(0)), ["_all"], "room_id")
+    counts = materialize(term_counts(stays.withColumn("_all", F.lit(0)), ["_all"], "room_id"))
     kept = nested_terms(counts, ["_all"], "room_id", size)
     rest = terms_remainder(counts, kept, ["_all"])
     return kept.join(rest, "_all").select(
@@ -111,23 +113,30 @@ def service_counts_per_year(stays: DataFrame) -> DataFrame:
 
 
 def approx_top_rooms_per_year(stays: DataFrame, size: int = 10, shards: int = 8) -> DataFrame:
-    """Yearly buckets with the top rooms counted per shard of stays, with per-row and per-bucket error bounds."""
+    """Yearly buckets with the top rooms counted per shard of stays, with per-row and per-bucket error bounds.
+
+    One pass over the stays gives counts per (year, shard, room); the exact yearly totals and the shard
+    reports are both derived from that small table.
+    """
     dated = stays.filter(F.col("arriving_date").isNotNull()).select(
         "doc_id", F.trunc("arriving_date", "year").alias("bucket"), "room_id"
     )
-    hist = date_histogram(dated.withColumnRenamed("bucket", "_d"), "_d", "year")
-    kept = sharded_top_terms(dated, "bucket", "room_id", "doc_id", size, shards)
-    totals = term_counts(dated, ["bucket"], "room_id").groupBy("bucket").agg(F.sum("room_count").alias("_total"))
-    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"))
-    bounds = kept.select("bucket", "doc_count_error_upper_bound").distinct()
-    out = (
-        hist.join(kept.drop("doc_count_error_upper_bound"), "bucket", "left")
-        .join(bounds, "bucket", "left").join(totals, "bucket", "left").join(kept_sum, "bucket", "left")
+    counts = materialize(shard_counts(dated, "bucket", "room_id", "doc_id", shards))
+    per_bucket = counts.groupBy("bucket").agg(
+        F.sum("_n").cast("bigint").alias("doc_count"),
+        F.sum(F.when(F.col("room_id").isNotNull(), F.col("_n"))).alias("_total"),
+    )
+    years = bucket_range(per_bucket, "bucket", "year")
+    hist = years.join(F.broadcast(per_bucket), "bucket", "left").select(
+        "bucket", bucket_key("bucket").alias("key"), F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count"),
+        "_total",
     )
+    kept = top_terms_from_shard_counts(counts, "bucket", "room_id", size)
+    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"), F.max("doc_count_error_upper_bound").alias("_b"))
+    out = hist.join(kept.drop("doc_count_error_upper_bound"), "bucket", "left").join(kept_sum, "bucket", "left")
     return out.select(
         "key", "doc_count", F.col("rank").cast("int"), "room_id", F.col("room_count").cast("bigint"),
-        F.col("error").cast("bigint"),
-        F.coalesce("doc_count_error_upper_bound", F.lit(0)).cast("bigint").alias("doc_count_error_upper_bound"),
+        F.col("error").cast("bigint"), F.coalesce("_b", F.lit(0)).cast("bigint").alias("doc_count_error_upper_bound"),
         (F.coalesce("_total", F.lit(0)) - F.coalesce("_kept", F.lit(0))).cast("bigint").alias("sum_other_doc_count"),
     )
 

@@ -24,7 +24,7 @@ from staylens.operators.text_index import (
     write_postings,
 )
 from staylens.plans.collections import read_current_rooms, read_current_stays
-from staylens.session import new_run_folder
+from staylens.session import materialize, new_run_folder
 
 DEFAULT_ROOM_QUERY = "люкс"
 DEFAULT_SERVICE_QUERY = "spa"
@@ -42,8 +42,8 @@ def description_terms(rooms: DataFrame) -> DataFrame:
 def search_rooms(rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY) -> DataFrame:
     """Rooms sharing at least one analysed term with ``query``: (doc_id, day_price, matched)."""
     terms = query_terms(rooms.sparkSession, query)
-    hits = match_terms(description_terms(rooms), terms, "doc_id")
-    return hits.join(rooms.select("doc_id", "day_price"), "doc_id", "inner").select("doc_id", "day_price", "matched")
+    analysed = analyze(rooms, "doc_id", "description", carry=["day_price"])
+    return match_terms(analysed, terms, "doc_id", carry=["day_price"]).select("doc_id", "day_price", "matched")
 
 
 def count_matching_rooms(rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY) -> DataFrame:
@@ -101,7 +101,7 @@ def similar_guests_by_text(stays: DataFrame, probe_id: int, k: int = 5) -> DataF
     schema = "doc_id BIGINT, card STRING, score DOUBLE, rank INT"
     if carded.filter(F.col("doc_id") == F.lit(probe_id)).limit(1).count() == 0:
         return stays.sparkSession.createDataFrame([], schema)
-    sets = card_term_sets(carded)
+    sets = materialize(card_term_sets(carded))
     probe_terms = sets.filter(F.col("doc_id") == F.lit(probe_id)).select("term")
     probe_size = probe_terms.count()
     sizes = sets.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_b"))

@@ -70,3 +70,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in the shared work folder).
+
+    Used for small intermediate results that feed several branches of one query, so the large input
+    behind them is scanned and shuffled once rather than once per branch.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
