@@ -8,6 +8,11 @@ once.  Structured Streaming's checkpoint records which input files belong to whi
 
 ``apply`` also returns the previous and the new version of every changed key, so reports can subtract
 what a changed document counted for before and add what it counts for now.
+
+Every ``compact_every`` batches the whole current collection is written once as a snapshot
+(``<root>/snapshots/upto=<n>``, recorded in a small manifest); later reads start from the newest snapshot
+before them and add only the change files after it, so reading the state does not grow with the number
+of batches.  A replayed batch rewrites the same snapshot.
 """
 
 from __future__ import annotations
@@ -22,7 +27,9 @@ from staylens.operators.versions import latest_versions
 class VersionedState:
     """Latest version per ``key`` by ``order`` (a column or struct), stored as per-batch changes."""
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, schema: T.StructType,
+                 compact_every: int = 10):
+        self.compact_every = compact_every
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
@@ -43,12 +50,38 @@ class VersionedState:
                 return self.spark.createDataFrame([], with_batch)
             raise
 
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/snapshots/_manifest"
+
+    def _snapshot_before(self, before_batch: int | None) -> int | None:
+        """Newest snapshot covering batches up to n < before_batch (None when there is none)."""
+        try:
+            manifest = self.spark.read.schema("upto BIGINT").parquet(self.manifest_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        if before_batch is not None:
+            manifest = manifest.filter(F.col("upto") < F.lit(before_batch))
+        return manifest.agg(F.max("upto")).first()[0]
+
     def current(self, before_batch: int | None = None) -> DataFrame:
         """The current collection, optionally as it stood before batch ``before_batch``."""
         changes = self._changes()
         if before_batch is not None:
             changes = changes.filter(F.col("batch_id") < F.lit(before_batch))
-        return latest_versions(changes.select(*self.columns), self.key, self.order, self.columns)
+        upto = self._snapshot_before(before_batch)
+        rows = changes.select(*self.columns)
+        if upto is not None:
+            snapshot = self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/upto={upto}")
+            rows = snapshot.unionByName(changes.filter(F.col("batch_id") > F.lit(upto)).select(*self.columns))
+        return latest_versions(rows, self.key, self.order, self.columns)
+
+    def _compact(self, batch_id: int) -> None:
+        self.current(before_batch=batch_id + 1).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={batch_id}")
+        entry = self.spark.createDataFrame([(batch_id,)], "upto BIGINT").coalesce(1)
+        entry.write.mode("append").parquet(self.manifest_path)
 
     def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Merge one batch of versions; returns (previous versions, new versions) of the changed keys."""
@@ -70,4 +103,6 @@ class VersionedState:
         new_versions.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
         written = self.spark.read.schema(self.schema).parquet(f"{self.changes_path}/batch_id={batch_id}")
         old_versions = before.join(written.select(*self.key), self.key, "left_semi")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id)
         return old_versions, written
