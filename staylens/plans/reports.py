@@ -149,6 +149,16 @@ def approx_distinct_guests_per_year(stays: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def late_stored_stays(stays: DataFrame) -> DataFrame:
+    """Per arrival year: current stays stored after their arrival day, and how late (in days) they were."""
+    delay = F.datediff(F.to_date("loaded_at"), F.col("arriving_date"))
+    late = stays.filter(F.col("arriving_date").isNotNull()).withColumn("_delay", delay).filter(F.col("_delay") > 0)
+    return late.groupBy(F.year("arriving_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("late_stays"), F.avg("_delay").alias("avg_delay_days"),
+        F.max("_delay").alias("max_delay_days"),
+    )
+
+
 # ---- jobs over stored tables ------------------------------------------------------------------
 
 _DATE_ROOM = ["doc_id", "arriving_date", "room_id", "loaded_at"]
@@ -199,6 +209,10 @@ def run_approx_distinct_guests_per_year(spark: SparkSession, root: str) -> DataF
     return approx_distinct_guests_per_year(read_current_stays(spark, root, ["client_id", "arriving_date"]))
 
 
+def run_late_stored_stays(spark: SparkSession, root: str) -> DataFrame:
+    return late_stored_stays(read_current_stays(spark, root, ["arriving_date"]))
+
+
 def run_service_counts_per_year(spark: SparkSession, root: str) -> DataFrame:
     return service_counts_per_year(read_current_stays(spark, root, ["arriving_date", "services"]))
 
@@ -271,3 +285,12 @@ s AS (SELECT DISTINCT doc_id, year(arriving_date) AS y, lower(regexp_replace(x,
 SELECT y::INT AS year, svc AS service, count(*)::BIGINT AS stays
 FROM s WHERE svc IS NOT NULL AND svc <> '' GROUP BY 1, 2
 """
+
+LATE_STORED_STAYS_SQL = f"""
+WITH {CURRENT_CTES},
+l AS (SELECT arriving_date, date_diff('day', arriving_date, (loaded_at AT TIME ZONE 'UTC')::DATE) AS d
+      FROM cs WHERE arriving_date IS NOT NULL)
+SELECT year(arriving_date)::INT AS year, count(*)::BIGINT AS late_stays, avg(d)::DOUBLE AS avg_delay_days,
+       max(d)::INT AS max_delay_days
+FROM l WHERE d > 0 GROUP BY 1
+"""

@@ -142,6 +142,49 @@ def room_class_popularity(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+def guest_spend(stays: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Spend per guest over stays whose room exists: nights times day price, summed, ranked by spend.
+
+    Nights are summed per (guest, room) before the join, so the join sees one row per pair and a room or
+    guest holding a large share of the stays stays cheap.
+    """
+    per_pair = stays.filter(F.col("client_id").isNotNull() & F.col("staying_period").isNotNull()).groupBy(
+        "client_id", "room_id"
+    ).agg(F.count(F.lit(1)).alias("_stays"), F.sum("staying_period").alias("_nights"))
+    priced = join_dimension(per_pair, rooms.filter(F.col("day_price").isNotNull()).select("doc_id", "day_price"),
+                            "room_id", "doc_id")
+    per_guest = priced.groupBy("client_id").agg(
+        F.sum("_stays").cast("bigint").alias("stays"), F.sum("_nights").cast("bigint").alias("nights"),
+        F.sum(stay_cost("_nights", "day_price")).cast("bigint").alias("spend"),
+    )
+    ranked = number_rows(per_guest, [F.col("spend").desc(), F.col("client_id").asc()])
+    return ranked.select("client_id", "stays", "nights", "spend", F.col("rank").cast("int"))
+
+
+def room_occupancy_by_month(stays: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Nights booked per existing room and calendar month, against the days of the month.
+
+    A stay is split over the months its nights fall in (night d is the night starting on day d), so a
+    stay from 30 January for 3 nights gives 2 nights to January and 1 to February.
+    """
+    dated = stays.filter(F.col("arriving_date").isNotNull() & (F.col("staying_period") > 0) & F.col("room_id").isNotNull())
+    last_night = F.date_add("arriving_date", F.col("staying_period") - 1)
+    months = dated.select(
+        "room_id", "arriving_date", last_night.alias("_last"),
+        F.explode(F.sequence(F.trunc("arriving_date", "month"), F.trunc(last_night, "month"), F.expr("INTERVAL 1 MONTH")))
+        .alias("month"),
+    )
+    month_end = F.last_day("month")
+    nights = F.datediff(F.least("_last", month_end), F.greatest("arriving_date", "month")) + 1
+    per = months.groupBy("room_id", "month").agg(F.sum(nights).cast("bigint").alias("nights"))
+    existing = rooms.select(F.col("doc_id").alias("room_id"))
+    kept = per.join(existing, "room_id", "left_semi")
+    days = F.dayofmonth(F.last_day("month"))
+    return kept.select(
+        "room_id", "month", "nights", days.alias("days"), (F.col("nights") / days).cast("double").alias("occupancy")
+    )
+
+
 ROOM_POPULARITY_SQL = """
 SELECT l.Room_id AS Room_id, r.Description AS Description, r.Day_price AS Day_price,
        COUNT(l.Id) AS total_stays
@@ -229,6 +272,16 @@ def run_room_class_popularity(spark: SparkSession, root: str) -> DataFrame:
     return room_class_popularity(stays, read_current_rooms(spark, root, ["description"]))
 
 
+def run_guest_spend(spark: SparkSession, root: str) -> DataFrame:
+    stays = read_current_stays(spark, root, ["client_id", "staying_period", "room_id"])
+    return guest_spend(stays, read_current_rooms(spark, root, ["day_price"]))
+
+
+def run_room_occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    stays = read_current_stays(spark, root, ["arriving_date", "staying_period", "room_id"])
+    return room_occupancy_by_month(stays, read_current_rooms(spark, root, ["doc_id"]))
+
+
 def run_export_star_schema(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "star")
     tables = export_star_schema(read_current_stays(spark, root), read_current_rooms(spark, root), out)
@@ -342,3 +395,26 @@ SELECT p.room_id AS Room_id, replace(rooms.description, chr(10), ' ') AS Descrip
        (row_number() OVER (ORDER BY p.total_stays DESC, p.room_id))::INT AS rank
 FROM p JOIN rooms ON p.room_id = rooms.doc_id
 """
+
+GUEST_SPEND_SQL = f"""
+WITH {CURRENT_CTES},
+g AS (SELECT cs.client_id, count(*) AS stays, sum(cs.staying_period) AS nights,
+             sum(cs.staying_period::BIGINT * cr.day_price) AS spend
+      FROM cs JOIN cr ON cs.room_id = cr.doc_id
+      WHERE cs.client_id IS NOT NULL AND cs.staying_period IS NOT NULL AND cr.day_price IS NOT NULL
+      GROUP BY cs.client_id)
+SELECT client_id, stays::BIGINT AS stays, nights::BIGINT AS nights, spend::BIGINT AS spend,
+       (row_number() OVER (ORDER BY spend DESC, client_id))::INT AS rank
+FROM g
+"""
+
+ROOM_OCCUPANCY_BY_MONTH_SQL = f"""
+WITH {CURRENT_CTES},
+n AS (SELECT cs.room_id, (cs.arriving_date + INTERVAL (i) DAY)::DATE AS night
+      FROM cs, range(cs.staying_period) AS t(i)
+      WHERE cs.arriving_date IS NOT NULL AND cs.staying_period > 0 AND cs.room_id IS NOT NULL
+        AND cs.room_id IN (SELECT doc_id FROM cr))
+SELECT room_id, month, count(*)::BIGINT AS nights, day(last_day(month))::INT AS days,
+       count(*) / day(last_day(month))::DOUBLE AS occupancy
+FROM (SELECT room_id, date_trunc('month', night)::DATE AS month FROM n) GROUP BY room_id, month
+"""
