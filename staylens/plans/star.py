@@ -14,7 +14,7 @@ from staylens.functions.scalar import flatten_newlines, stay_cost, stringify_arr
 from staylens.operators.ranking import number_rows
 from staylens.operators.relational import grouped_count, join_dimension, sql_over_views
 from staylens.plans.collections import CURRENT_CTES, read_current_rooms, read_current_stays
-from staylens.session import new_run_folder
+from staylens.session import materialize, new_run_folder
 from staylens.sources import csv as csv_io
 
 ROOM_DIM_FIELDS = ["description", "day_price"]
@@ -199,6 +199,8 @@ def export_star_schema(stays: DataFrame, rooms: DataFrame, out: str) -> dict[str
     Returns the written tables read back typed, the untyped room read-back used as a visual check, and
     the rejected stays and rooms with their null column.
     """
+    # The living, client and rejected tables all come from one computed copy of the current stays.
+    stays = materialize(stays)
     living = stay_fact(stays)
     client = stays.filter(_all_present(FACT_FIELDS)).select(
         F.col("client_id").alias("Id"), flatten_newlines("card").alias("Card")
@@ -208,6 +210,8 @@ def export_star_schema(stays: DataFrame, rooms: DataFrame, out: str) -> dict[str
     csv_io.write_csv(room, paths["room"])
     csv_io.write_csv(client, paths["client"])
     csv_io.write_csv(living, paths["living"])
+    rejected_stays(stays).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejected/living")
+    rejected_rooms(rooms).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejected/room")
     spark = stays.sparkSession
     return {
         "room": csv_io.read_csv(spark, paths["room"], ROOM_SCHEMA_DDL),
