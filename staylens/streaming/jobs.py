@@ -1,17 +1,19 @@
 """Streaming jobs: collections and reports kept current while document versions arrive as files.
 
-Each job reads a folder as a file stream (new files are picked up as they land), handles every
-micro-batch with ``foreachBatch`` and keeps its progress in ``checkpoint``; running it again after a stop
-resumes with the files not yet processed.  ``available_now`` processes what is there and stops;
-otherwise the query keeps running and is returned.
+Each job reads a folder as a file stream (new files are picked up as they land).  The current version of
+every document lives in Structured Streaming's state store (``latest.latest_version_changes``), so each
+micro-batch costs in proportion to the batch; ``foreachBatch`` then stores the batch's changes, keyed by
+batch id so a replayed batch rewrites the same files.  Progress and state are kept under ``checkpoint``:
+running a job again after a stop resumes with the files not yet processed.  ``available_now`` processes
+what is there and stops; otherwise the query keeps running and is returned.
 
 * ``upsert_stays``: the current stay collection.
-* ``arrivals_by_year``: per (year, room) counts, corrected when a stay changes year or room, and the
-  yearly report with top rooms computed from them.
+* ``arrivals_by_year``: per (year, room) arrival counts, corrected when a stay changes year or room, and
+  the yearly report with top rooms computed from them.
 * ``room_popularity``: stays per room from a stream of stay versions and one of room versions; a stay
   whose room arrives later counts once the room is there.
-* ``ingest_documents``: raw document files parsed, checked and merged into the collections, later file
-  (by received_at, then file name, then position) wins even when it arrived first.
+* ``ingest_documents``: raw document files parsed, checked and merged into the collections; the later
+  file (by received_at, then file name, then position) wins even when it arrived first.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from staylens.operators.buckets import top_terms_report
 from staylens.operators.ranking import number_rows
 from staylens.plans import ingest
 from staylens.sources.documents import envelopes, parse_files
-from staylens.streaming.state import VersionedState
+from staylens.streaming.latest import latest_version_changes
+from staylens.streaming.state import VersionStore
 
 ARRIVAL_FIELDS = ["doc_id", "arriving_date", "room_id", "loaded_at"]
 
@@ -39,7 +42,7 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_file
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -52,45 +55,63 @@ def _subschema(schema: T.StructType, names: list[str]) -> T.StructType:
     return T.StructType([by_name[n] for n in names])
 
 
+def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
+    return spark.createDataFrame([], ddl).schema
+
+
 # ---- current stays ------------------------------------------------------------------------------
 
 
-def stays_state(spark: SparkSession, out: str, schema: T.StructType) -> VersionedState:
-    return VersionedState(spark, f"{out}/stays", ["doc_id"], "loaded_at", schema)
+def stays_store(spark: SparkSession, out: str, schema: T.StructType) -> VersionStore:
+    return VersionStore(spark, f"{out}/stays", ["doc_id"], ["loaded_at"], schema)
 
 
 def upsert_stays(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType,
                  max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the current stay collection under ``out`` from stay versions landing in ``source``."""
-    state = stays_state(spark, out, schema)
+    store = stays_store(spark, out, schema)
+    changes = latest_version_changes(file_stream(spark, source, schema, max_files), ["doc_id"], ["loaded_at"],
+                                     schema.names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, batch_id)
+        store.record(batch, batch_id)
 
-    return _run(file_stream(spark, source, schema, max_files), handle, checkpoint, available_now)
+    return _run(changes, handle, checkpoint, available_now)
 
 
 def current_stays(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    return stays_state(spark, out, schema).current()
+    return stays_store(spark, out, schema).current()
 
 
 # ---- yearly arrivals with top rooms -------------------------------------------------------------
 
 
+def _count_deltas(batch: DataFrame, keys: dict[str, F.Column], prev_keys: dict[str, F.Column], present: str) -> DataFrame:
+    """+1 for each new version's keys, -1 for the replaced version's keys."""
+    plus = batch.select(*[c.alias(n) for n, c in keys.items()], F.lit(1).alias("n"))
+    minus = batch.filter(F.col(present).isNotNull()).select(
+        *[c.alias(n) for n, c in prev_keys.items()], F.lit(-1).alias("n")
+    )
+    return plus.unionByName(minus)
+
+
 def arrivals_by_year(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType,
                      max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Maintain per (year, room) arrival counts under ``out`` from stay versions landing in ``source``."""
-    sub = _subschema(schema, ARRIVAL_FIELDS)
-    state = VersionedState(spark, f"{out}/stays", ["doc_id"], "loaded_at", sub)
+    stream = file_stream(spark, source, schema, max_files).select(*ARRIVAL_FIELDS)
+    changes = latest_version_changes(stream, ["doc_id"], ["loaded_at"], ARRIVAL_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old, new = state.apply(batch.select(*ARRIVAL_FIELDS), batch_id)
-        keys = [F.trunc("arriving_date", "year").alias("bucket"), F.col("room_id")]
-        changes = old.select(*keys, F.lit(-1).alias("n")).unionByName(new.select(*keys, F.lit(1).alias("n")))
-        counted = changes.filter(F.col("bucket").isNotNull()).groupBy("bucket", "room_id").agg(F.sum("n").alias("n"))
+        deltas = _count_deltas(
+            batch,
+            {"bucket": F.trunc("arriving_date", "year"), "room_id": F.col("room_id")},
+            {"bucket": F.trunc("prev_arriving_date", "year"), "room_id": F.col("prev_room_id")},
+            "prev_doc_id",
+        )
+        counted = deltas.filter(F.col("bucket").isNotNull()).groupBy("bucket", "room_id").agg(F.sum("n").alias("n"))
         counted.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
-    return _run(file_stream(spark, source, schema, max_files), handle, checkpoint, available_now)
+    return _run(changes, handle, checkpoint, available_now)
 
 
 def arrivals_report(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
@@ -103,7 +124,11 @@ def arrivals_report(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
 # ---- stays per existing room --------------------------------------------------------------------
 
 ROOM_STATE_SCHEMA = "doc_id BIGINT, description STRING, day_price INT, loaded_at TIMESTAMP"
-STAY_ROOM_SCHEMA = "doc_id BIGINT, room_id BIGINT, loaded_at TIMESTAMP"
+VERSION_COLUMNS = ["kind", "doc_id", "room_id", "description", "day_price", "loaded_at"]
+
+
+def rooms_store(spark: SparkSession, out: str) -> VersionStore:
+    return VersionStore(spark, f"{out}/rooms", ["doc_id"], ["loaded_at"], _ddl(spark, ROOM_STATE_SCHEMA))
 
 
 def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out: str, checkpoint: str,
@@ -118,24 +143,25 @@ def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out
         F.lit("room").alias("kind"), "doc_id", F.lit(None).cast("bigint").alias("room_id"), "description",
         "day_price", "loaded_at",
     )
-    stay_state = VersionedState(spark, f"{out}/stays", ["doc_id"], "loaded_at", _ddl(spark, STAY_ROOM_SCHEMA))
-    room_state = VersionedState(spark, f"{out}/rooms", ["doc_id"], "loaded_at", _ddl(spark, ROOM_STATE_SCHEMA))
+    changes = latest_version_changes(stays.unionByName(rooms), ["kind", "doc_id"], ["loaded_at"], VERSION_COLUMNS)
+    store = rooms_store(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old, new = stay_state.apply(batch.filter(F.col("kind") == "stay"), batch_id)
-        room_state.apply(batch.filter(F.col("kind") == "room"), batch_id)
-        changes = old.select("room_id", F.lit(-1).alias("n")).unionByName(new.select("room_id", F.lit(1).alias("n")))
-        counted = changes.filter(F.col("room_id").isNotNull()).groupBy("room_id").agg(F.sum("n").alias("n"))
+        store.record(batch.filter(F.col("kind") == "room"), batch_id)
+        stay_changes = batch.filter(F.col("kind") == "stay")
+        deltas = _count_deltas(stay_changes, {"room_id": F.col("room_id")}, {"room_id": F.col("prev_room_id")},
+                               "prev_doc_id")
+        counted = deltas.filter(F.col("room_id").isNotNull()).groupBy("room_id").agg(F.sum("n").alias("n"))
         counted.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
-    return _run(stays.unionByName(rooms), handle, checkpoint, available_now)
+    return _run(changes, handle, checkpoint, available_now)
 
 
 def room_popularity_report(spark: SparkSession, out: str) -> DataFrame:
     """Stays per existing room, ranked by stays then room id, from the maintained state."""
     counts = spark.read.schema("room_id BIGINT, n BIGINT, batch_id BIGINT").parquet(f"{out}/counts")
     totals = counts.groupBy("room_id").agg(F.sum("n").cast("bigint").alias("total_stays")).filter("total_stays > 0")
-    rooms = VersionedState(spark, f"{out}/rooms", ["doc_id"], "loaded_at", _ddl(spark, ROOM_STATE_SCHEMA)).current()
+    rooms = rooms_store(spark, out).current()
     joined = totals.join(rooms, totals["room_id"] == rooms["doc_id"], "inner").select(
         F.col("room_id").alias("Room_id"), F.translate("description", "\n", " ").alias("Description"),
         F.col("day_price").alias("Day_price"), "total_stays",
@@ -144,42 +170,48 @@ def room_popularity_report(spark: SparkSession, out: str) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def _ddl(spark: SparkSession, ddl: str) -> T.StructType:
-    return spark.createDataFrame([], ddl).schema
-
-
 # ---- document files -----------------------------------------------------------------------------
 
-DOCUMENT_STATE_COLUMNS = ["collection", "doc_id", "_order", *ingest.FIELD_KINDS]
+DOCUMENT_ORDER = ["received_at", "file_name", "pos"]
+DOCUMENT_STATE_COLUMNS = ["collection", "doc_id", *DOCUMENT_ORDER, *ingest.FIELD_KINDS]
 
 
-def _document_state(spark: SparkSession, out: str, schema: T.StructType) -> VersionedState:
-    return VersionedState(spark, f"{out}/documents", ["collection", "doc_id"], "_order", schema)
+def documents_store(spark: SparkSession, out: str, schema: T.StructType) -> VersionStore:
+    return VersionStore(spark, f"{out}/documents", ["collection", "doc_id"], DOCUMENT_ORDER, schema)
 
 
 def ingest_documents(spark: SparkSession, source: str, out: str, checkpoint: str, file_schema: T.StructType,
-                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Parse, check and merge document files landing in ``source``; quarantine goes to ``out/quarantine``."""
-    holder: dict[str, VersionedState] = {}
+                     max_files: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+    """Parse, check and merge document files landing in ``source``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_files(batch)
-        checked = ingest.check_envelopes(envelopes(parsed))
-        ingest.quarantine(parsed, checked).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        docs = ingest.accepted_documents(checked).withColumn("_order", F.struct("received_at", "file_name", "pos"))
-        docs = docs.select(*DOCUMENT_STATE_COLUMNS)
-        if "state" not in holder:
-            holder["state"] = _document_state(spark, out, docs.schema)
-        holder["state"].apply(docs, batch_id)
+    Two queries over the same files: one writes the quarantine (``out/quarantine``), the other keeps the
+    latest accepted document per (collection, id) and stores the changes (``out/documents``).
+    """
+    files = file_stream(spark, source, file_schema, max_files)
+    parsed = parse_files(files)
+    checked = ingest.check_envelopes(envelopes(parsed))
+    rejected = ingest.quarantine(parsed, checked)
+    docs = ingest.accepted_documents(checked).select(*DOCUMENT_STATE_COLUMNS)
+    changes = latest_version_changes(docs, ["collection", "doc_id"], DOCUMENT_ORDER, DOCUMENT_STATE_COLUMNS)
+    store = documents_store(spark, out, docs.schema)
+
+    def keep_rejected(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+
+    def keep_documents(batch: DataFrame, batch_id: int) -> None:
+        store.record(batch, batch_id)
 
-    return _run(file_stream(spark, source, file_schema, max_files), handle, checkpoint, available_now)
+    return [
+        _run(rejected, keep_rejected, f"{checkpoint}/quarantine", available_now),
+        _run(changes, keep_documents, f"{checkpoint}/documents", available_now),
+    ]
 
 
 def ingested_documents(spark: SparkSession, out: str) -> DataFrame:
     """The current documents kept by ``ingest_documents``."""
     sample = spark.read.parquet(f"{out}/documents/changes")
     schema = T.StructType([f for f in sample.schema.fields if f.name != "batch_id"])
-    return _document_state(spark, out, schema).current().select(*ingest.DOCUMENT_COLUMNS)
+    return documents_store(spark, out, schema).current().select(*ingest.DOCUMENT_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:

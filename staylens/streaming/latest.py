@@ -1,0 +1,94 @@
+"""Stateful stream operator: the latest version per key, with the version it replaced.
+
+``latest_version_changes`` groups a stream of document versions by key and keeps, in Structured
+Streaming's state store, the current version of every key.  For each micro-batch it emits one row per key
+whose current version changed: the new version's columns and the previous version's columns (prefixed
+``prev_``, null for a new key).  Older or equal versions arriving late change nothing and emit nothing.
+Work per batch is proportional to the batch, not to the collection; the state is checkpointed with the
+query, so a restart resumes with it.
+
+Versions are ordered by the ``order`` columns, then by the remaining columns (nulls lowest), the same
+order as ``operators.versions.latest_versions``, so rows tied on ``order`` resolve the same way in every
+batch.  The per-key function and its helpers are defined inside the operator so they travel to the
+Python workers whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+_INTEGER_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
+def latest_version_changes(stream: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Stream of (columns..., prev_<columns>...) for every key whose latest version changed."""
+    schema = stream.select(*columns).schema
+    ranked = [columns.index(c) for c in order + [c for c in columns if c not in order]]
+    out_schema = T.StructType(
+        [*schema.fields, *[T.StructField(f"prev_{f.name}", f.dataType, True) for f in schema.fields]]
+    )
+    kinds = []
+    for f in schema.fields:
+        if isinstance(f.dataType, _INTEGER_TYPES):
+            kinds.append("int")
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            kinds.append("ts")
+        elif isinstance(f.dataType, T.DateType):
+            kinds.append("date")
+        elif isinstance(f.dataType, T.ArrayType):
+            kinds.append("array")
+        else:
+            kinds.append("plain")
+
+    def step(keys, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        def missing(v):
+            return v is None or v is pd.NaT or (isinstance(v, float) and v != v)
+
+        def plain(v, kind):
+            # Pandas cells back to plain values: NaN for a null integer, numpy arrays, Timestamps.
+            if kind == "array":
+                if v is None or (not hasattr(v, "__len__") and missing(v)):
+                    return None
+                items = v.tolist() if hasattr(v, "tolist") else list(v)
+                return [None if missing(x) else x for x in items]
+            if missing(v):
+                return None
+            if kind == "int":
+                return int(v)
+            if kind == "ts" and isinstance(v, pd.Timestamp):
+                return v.to_pydatetime()
+            if kind == "date" and isinstance(v, pd.Timestamp):
+                return v.date()
+            return v
+
+        def rank(row):
+            out = []
+            for i in ranked:
+                v = row[i]
+                if isinstance(v, list):
+                    v = tuple((x is not None, x if x is not None else 0) for x in v)
+                out.append((v is not None, v if v is not None else 0))
+            return tuple(out)
+
+        current = tuple(plain(v, k) for v, k in zip(state.get, kinds)) if state.exists else None
+        best = current
+        for pdf in batches:
+            for raw in pdf[columns].itertuples(index=False, name=None):
+                row = tuple(plain(v, k) for v, k in zip(raw, kinds))
+                if best is None or rank(row) > rank(best):
+                    best = row
+        if best is not None and best != current:
+            state.update(best)
+            prev = current if current is not None else (None,) * len(columns)
+            data = {c: [best[i]] for i, c in enumerate(columns)}
+            data.update({f"prev_{c}": [prev[i]] for i, c in enumerate(columns)})
+            yield pd.DataFrame(data)
+
+    return stream.groupBy(*key).applyInPandasWithState(
+        step, out_schema, schema, "append", GroupStateTimeout.NoTimeout
+    )

@@ -1,18 +1,12 @@
-"""Collections kept current from a stream of document versions, restartable without loss or double counting.
+"""Stored collections fed by a stream of changed documents, readable at any time.
 
-A ``VersionedState`` stores, per micro-batch, the documents whose current version changed in that batch
-(``<root>/changes/batch_id=<n>``).  The current collection is the latest version per key over all stored
-changes.  Applying batch ``n`` reads only changes of batches before ``n`` and overwrites its own folder, so
-when a batch is replayed after a failure it produces exactly the same files: every batch takes effect
-once.  Structured Streaming's checkpoint records which input files belong to which batch.
-
-``apply`` also returns the previous and the new version of every changed key, so reports can subtract
-what a changed document counted for before and add what it counts for now.
+A ``VersionStore`` records, per micro-batch, the new current versions of the documents that changed in it
+(``<root>/changes/batch_id=<n>``, overwritten when the batch is replayed, so every batch takes effect once).
+The current collection is the latest version per key over the stored changes.
 
 Every ``compact_every`` batches the whole current collection is written once as a snapshot
-(``<root>/snapshots/upto=<n>``, recorded in a small manifest); later reads start from the newest snapshot
-before them and add only the change files after it, so reading the state does not grow with the number
-of batches.  A replayed batch rewrites the same snapshot.
+(``<root>/snapshots/upto=<n>``, listed in a small manifest); reads start from the newest snapshot and add
+only the change files after it, so reading does not slow down as batches accumulate.
 """
 
 from __future__ import annotations
@@ -24,85 +18,71 @@ from pyspark.sql import types as T
 from staylens.operators.versions import latest_versions
 
 
-class VersionedState:
-    """Latest version per ``key`` by ``order`` (a column or struct), stored as per-batch changes."""
+class VersionStore:
+    """Latest version per ``key`` by the ``order`` columns, stored as per-batch change files."""
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, schema: T.StructType,
+    def __init__(self, spark: SparkSession, root: str, key: list[str], order: list[str], schema: T.StructType,
                  compact_every: int = 10):
-        self.compact_every = compact_every
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order = order
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
+        self.compact_every = compact_every
 
     @property
     def changes_path(self) -> str:
         return f"{self.root}/changes"
 
-    def _changes(self) -> DataFrame:
-        with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            return self.spark.read.schema(with_batch).parquet(self.changes_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], with_batch)
-            raise
-
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/snapshots/_manifest"
 
-    def _snapshot_before(self, before_batch: int | None) -> int | None:
-        """Newest snapshot covering batches up to n < before_batch (None when there is none)."""
+    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            manifest = self.spark.read.schema("upto BIGINT").parquet(self.manifest_path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
+
+    def _changes(self) -> DataFrame:
+        with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        df = self._read(self.changes_path, with_batch)
+        return df if df is not None else self.spark.createDataFrame([], with_batch)
+
+    def _snapshot_before(self, before_batch: int | None) -> int | None:
+        manifest = self._read(self.manifest_path, T.StructType([T.StructField("upto", T.LongType())]))
+        if manifest is None:
+            return None
         if before_batch is not None:
             manifest = manifest.filter(F.col("upto") < F.lit(before_batch))
         return manifest.agg(F.max("upto")).first()[0]
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        """The current collection, optionally as it stood before batch ``before_batch``."""
+    def current(self, before_batch: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+        """The current collection, optionally as it stood before batch ``before_batch``.
+
+        ``snapshot_before`` limits which snapshots may be used (by default those before ``before_batch``).
+        """
         changes = self._changes()
         if before_batch is not None:
             changes = changes.filter(F.col("batch_id") < F.lit(before_batch))
-        upto = self._snapshot_before(before_batch)
+        upto = self._snapshot_before(snapshot_before if snapshot_before is not None else before_batch)
         rows = changes.select(*self.columns)
         if upto is not None:
             snapshot = self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/upto={upto}")
             rows = snapshot.unionByName(changes.filter(F.col("batch_id") > F.lit(upto)).select(*self.columns))
-        return latest_versions(rows, self.key, self.order, self.columns)
-
-    def _compact(self, batch_id: int) -> None:
-        self.current(before_batch=batch_id + 1).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={batch_id}")
-        entry = self.spark.createDataFrame([(batch_id,)], "upto BIGINT").coalesce(1)
-        entry.write.mode("append").parquet(self.manifest_path)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Merge one batch of versions; returns (previous versions, new versions) of the changed keys."""
-        incoming = latest_versions(batch.select(*self.columns), self.key, self.order, self.columns)
-        keys = incoming.select(*self.key)
-        before = self.current(before_batch=batch_id).join(keys, self.key, "left_semi")
-        merged = latest_versions(before.unionByName(incoming), self.key, self.order, self.columns)
-        prev = before.select(*[F.col(c).alias(f"_p_{c}") for c in self.columns])
-        cond = None
-        for k in self.key:
-            part = merged[k].eqNullSafe(prev[f"_p_{k}"])
-            cond = part if cond is None else cond & part
-        joined = merged.join(prev, cond, "left")
-        same = F.lit(True)
-        for c in self.columns:
-            same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-        changed = joined.filter(~same | F.col(f"_p_{self.key[0]}").isNull())
-        new_versions = changed.select(*self.columns)
-        new_versions.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
-        written = self.spark.read.schema(self.schema).parquet(f"{self.changes_path}/batch_id={batch_id}")
-        old_versions = before.join(written.select(*self.key), self.key, "left_semi")
+        ordered = rows.withColumn("_version", F.struct(*self.order))
+        latest = latest_versions(ordered, self.key, "_version", ["_version", *self.columns])
+        return latest.select(*self.columns)
+
+    def record(self, new_versions: DataFrame, batch_id: int) -> None:
+        """Store one batch's new current versions (replaying a batch rewrites the same files)."""
+        new_versions.select(*self.columns).write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self._compact(batch_id)
-        return old_versions, written
+            snapshot = f"{self.root}/snapshots/upto={batch_id}"
+            # Built without the snapshot being (re)written, so a replayed batch can overwrite it.
+            self.current(before_batch=batch_id + 1, snapshot_before=batch_id).write.mode("overwrite").parquet(snapshot)
+            entry = self.spark.createDataFrame([(batch_id,)], "upto BIGINT").coalesce(1)
+            entry.write.mode("append").parquet(self.manifest_path)

@@ -1,37 +1,51 @@
-"""Stream state: late versions, copies, replayed batches and snapshots give the batch result."""
+"""Streams over files landing in turns end where the batch computations end, across a restart."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from staylens.operators.versions import latest_versions
-from staylens.streaming.state import VersionedState
+from staylens.plans import reports
+from staylens.streaming import jobs
+from staylens.streaming.state import VersionStore
 
+SCHEMA = "doc_id BIGINT, arriving_date DATE, room_id BIGINT, loaded_at TIMESTAMP"
 
-def test_state_survives_replays_and_snapshots(spark, tmp_path):
-    t = dt.datetime
-    schema = spark.createDataFrame([], "doc_id BIGINT, room_id BIGINT, loaded_at TIMESTAMP").schema
-    batches = [
-        [(1, 10, t(2024, 1, 1)), (2, 20, t(2024, 1, 1))],
-        [(1, 11, t(2024, 3, 1)), (1, 11, t(2024, 3, 1))],
-        [(1, 12, t(2024, 2, 1)), (3, 30, t(2024, 1, 1))],  # late: older than the stored version of 1
-        [(2, None, t(2024, 5, 1))],
-        [(3, 31, t(2024, 6, 1))],
+
+def _rows():
+    t, d = dt.datetime, dt.date
+    return [
+        [(1, d(2023, 5, 1), 10, t(2024, 1, 1)), (2, d(2023, 6, 1), 20, t(2024, 1, 1)), (4, None, 10, t(2024, 1, 1))],
+        [(1, d(2024, 5, 1), 11, t(2024, 3, 1)), (1, d(2024, 5, 1), 11, t(2024, 3, 1)), (3, d(2025, 1, 1), None, t(2024, 1, 1))],
+        [(1, d(2022, 1, 1), 12, t(2024, 2, 1)), (2, d(2023, 6, 1), None, t(2024, 5, 1)), (5, d(2023, 7, 1), 20, t(2024, 1, 1))],
     ]
-    state = VersionedState(spark, str(tmp_path / "s"), ["doc_id"], "loaded_at", schema, compact_every=2)
-    counts = {}
+
+
+def test_streams_match_batch_after_restart(spark, tmp_path):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    everything = []
+    for turn, rows in enumerate(_rows()):
+        everything += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        if turn != 1:  # the job is stopped while the second file lands, and started again
+            jobs.upsert_stays(spark, landing, out, str(tmp_path / "ck-upsert"), schema, max_files=1)
+            jobs.arrivals_by_year(spark, landing, str(tmp_path / "arr"), str(tmp_path / "ck-arr"), schema, max_files=1)
+    batch = spark.createDataFrame(everything, schema)
+    want = sorted(latest_versions(batch, "doc_id", "loaded_at").collect())
+    got = sorted(jobs.current_stays(spark, out, schema).collect())
+    assert got == want
+    report = sorted(tuple(r) for r in jobs.arrivals_report(spark, str(tmp_path / "arr")).collect())
+    expected = sorted(tuple(r) for r in reports.arrivals_by_year(latest_versions(batch, "doc_id", "loaded_at")).collect())
+    assert report == expected
+
+
+def test_version_store_snapshots_and_replays(spark, tmp_path):
+    schema = spark.createDataFrame([], "doc_id BIGINT, v STRING, loaded_at TIMESTAMP").schema
+    store = VersionStore(spark, str(tmp_path / "s"), ["doc_id"], ["loaded_at"], schema, compact_every=2)
+    t = dt.datetime
+    batches = [[(1, "a", t(2024, 1, 1))], [(2, "b", t(2024, 1, 1))], [(1, "c", t(2024, 2, 1))], [(3, "d", t(2024, 1, 1))]]
     for b, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, schema)
-        if b == 2:
-            state.apply(df, b)  # a first attempt, then the replay of the same batch
-        old, new = state.apply(df, b)
-        for r in old.collect():
-            counts[r.room_id] = counts.get(r.room_id, 0) - 1
-        for r in new.collect():
-            counts[r.room_id] = counts.get(r.room_id, 0) + 1
-    everything = spark.createDataFrame([r for rows in batches for r in rows], schema)
-    want = {r.doc_id: r.room_id for r in latest_versions(everything, "doc_id", "loaded_at").collect()}
-    got = {r.doc_id: r.room_id for r in state.current().collect()}
-    assert got == want == {1: 11, 2: None, 3: 31}
-    assert {k: v for k, v in counts.items() if v} == {11: 1, None: 1, 31: 1}
-    assert spark.read.parquet(str(tmp_path / "s" / "snapshots" / "_manifest")).agg(F.max("upto")).first()[0] == 3
+        store.record(spark.createDataFrame(rows, schema), b)
+        if b == 1:
+            store.record(spark.createDataFrame(rows, schema), b)  # a replay of the same batch
+    assert {r.doc_id: r.v for r in store.current().collect()} == {1: "c", 2: "b", 3: "d"}
+    assert {r.doc_id: r.v for r in store.current(before_batch=2).collect()} == {1: "a", 2: "b"}
