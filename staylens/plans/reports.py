@@ -151,7 +151,9 @@ def approx_distinct_guests_per_year(stays: DataFrame, rsd: float = 0.01) -> Data
 
 def late_stored_stays(stays: DataFrame) -> DataFrame:
     """Per arrival year: current stays stored after their arrival day, and how late (in days) they were."""
-    delay = F.datediff(F.to_date("loaded_at"), F.col("arriving_date"))
+    # The UTC day of the load instant, whatever the session time zone.
+    loaded_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    delay = F.datediff(loaded_day, F.col("arriving_date"))
     late = stays.filter(F.col("arriving_date").isNotNull()).withColumn("_delay", delay).filter(F.col("_delay") > 0)
     return late.groupBy(F.year("arriving_date").alias("year")).agg(
         F.count(F.lit(1)).alias("late_stays"), F.avg("_delay").alias("avg_delay_days"),
