@@ -1,17 +1,20 @@
 """Streaming jobs: collections and reports kept current while document versions arrive as files.
 
-Each job reads a folder as a file stream (new files are picked up as they land).  The current version of
-every document lives in Structured Streaming's state store (``latest.latest_version_changes``), so each
-micro-batch costs in proportion to the batch; ``foreachBatch`` then stores the batch's changes, keyed by
-batch id so a replayed batch rewrites the same files.  Progress and state are kept under ``checkpoint``:
-running a job again after a stop resumes with the files not yet processed.  ``available_now`` processes
-what is there and stops; otherwise the query keeps running and is returned.
+Each job reads a folder as a file stream (new files are picked up as they land) and keeps the current
+version of every document with Structured Streaming's own stateful aggregation,
+``groupBy(key).agg(max(struct(order, ...)))`` in update mode: the state store holds one row per key, each
+micro-batch costs in proportion to the batch, and only keys whose version changed are emitted.  An older
+version arriving late changes nothing.  ``foreachBatch`` stores each batch's changes under its batch id
+(``state.VersionStore``), so a replayed batch rewrites the same files.  Progress and state are kept under
+``checkpoint``: running a job again after a stop resumes with the files not yet processed and never
+counts a file twice.  ``available_now`` processes what is there and stops; otherwise the query keeps
+running and is returned.
 
 * ``upsert_stays``: the current stay collection.
-* ``arrivals_by_year``: per (year, room) arrival counts, corrected when a stay changes year or room, and
-  the yearly report with top rooms computed from them.
-* ``room_popularity``: stays per room from a stream of stay versions and one of room versions; a stay
-  whose room arrives later counts once the room is there.
+* ``arrivals_by_year``: the current arrival fields of every stay; the yearly report with top rooms is
+  computed from them, so a changed stay moves out of its old year and room.
+* ``room_popularity``: current stays and current rooms from two streams; a stay whose room arrives later
+  counts once the room is there.
 * ``ingest_documents``: raw document files parsed, checked and merged into the collections; the later
   file (by received_at, then file name, then position) wins even when it arrived first.
 """
@@ -23,11 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.operators.buckets import top_terms_report
-from staylens.operators.ranking import number_rows
-from staylens.plans import ingest
+from staylens.plans import ingest, reports, star
 from staylens.sources.documents import envelopes, parse_files
-from staylens.streaming.latest import latest_version_changes
 from staylens.streaming.state import VersionStore
 
 ARRIVAL_FIELDS = ["doc_id", "arriving_date", "room_id", "loaded_at"]
@@ -41,8 +41,15 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_file
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode("append")
+def latest_stream(stream: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Current version per key of a stream of versions (emit in update mode: changed keys only)."""
+    others = [c for c in columns if c not in key and c not in order]
+    agg = stream.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_v"))
+    return agg.select(*[F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in columns])
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -70,13 +77,12 @@ def upsert_stays(spark: SparkSession, source: str, out: str, checkpoint: str, sc
                  max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the current stay collection under ``out`` from stay versions landing in ``source``."""
     store = stays_store(spark, out, schema)
-    changes = latest_version_changes(file_stream(spark, source, schema, max_files), ["doc_id"], ["loaded_at"],
-                                     schema.names)
+    latest = latest_stream(file_stream(spark, source, schema, max_files), ["doc_id"], ["loaded_at"], schema.names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.record(batch, batch_id)
 
-    return _run(changes, handle, checkpoint, available_now)
+    return _run(latest, handle, checkpoint, available_now)
 
 
 def current_stays(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -86,44 +92,29 @@ def current_stays(spark: SparkSession, out: str, schema: T.StructType) -> DataFr
 # ---- yearly arrivals with top rooms -------------------------------------------------------------
 
 
-def _count_deltas(batch: DataFrame, keys: dict[str, F.Column], prev_keys: dict[str, F.Column], present: str) -> DataFrame:
-    """+1 for each new version's keys, -1 for the replaced version's keys."""
-    plus = batch.select(*[c.alias(n) for n, c in keys.items()], F.lit(1).alias("n"))
-    minus = batch.filter(F.col(present).isNotNull()).select(
-        *[c.alias(n) for n, c in prev_keys.items()], F.lit(-1).alias("n")
-    )
-    return plus.unionByName(minus)
-
-
 def arrivals_by_year(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType,
                      max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Maintain per (year, room) arrival counts under ``out`` from stay versions landing in ``source``."""
+    """Keep the current arrival fields of every stay under ``out`` from stay versions in ``source``."""
+    store = stays_store(spark, out, _subschema(schema, ARRIVAL_FIELDS))
     stream = file_stream(spark, source, schema, max_files).select(*ARRIVAL_FIELDS)
-    changes = latest_version_changes(stream, ["doc_id"], ["loaded_at"], ARRIVAL_FIELDS)
+    latest = latest_stream(stream, ["doc_id"], ["loaded_at"], ARRIVAL_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = _count_deltas(
-            batch,
-            {"bucket": F.trunc("arriving_date", "year"), "room_id": F.col("room_id")},
-            {"bucket": F.trunc("prev_arriving_date", "year"), "room_id": F.col("prev_room_id")},
-            "prev_doc_id",
-        )
-        counted = deltas.filter(F.col("bucket").isNotNull()).groupBy("bucket", "room_id").agg(F.sum("n").alias("n"))
-        counted.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        store.record(batch, batch_id)
 
-    return _run(changes, handle, checkpoint, available_now)
+    return _run(latest, handle, checkpoint, available_now)
 
 
 def arrivals_report(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
-    """The yearly report from the maintained counts."""
-    counts = spark.read.schema("bucket DATE, room_id BIGINT, n BIGINT, batch_id BIGINT").parquet(f"{out}/counts")
-    totals = counts.groupBy("bucket", "room_id").agg(F.sum("n").alias("n"))
-    return top_terms_report(totals, "room_id", "year", size)
+    """The yearly report with top rooms over the maintained current stays."""
+    sub = _ddl(spark, "doc_id BIGINT, arriving_date DATE, room_id BIGINT, loaded_at TIMESTAMP")
+    return reports.arrivals_by_year(stays_store(spark, out, sub).current(), size)
 
 
 # ---- stays per existing room --------------------------------------------------------------------
 
 ROOM_STATE_SCHEMA = "doc_id BIGINT, description STRING, day_price INT, loaded_at TIMESTAMP"
+STAY_ROOM_SCHEMA = "doc_id BIGINT, room_id BIGINT, loaded_at TIMESTAMP"
 VERSION_COLUMNS = ["kind", "doc_id", "room_id", "description", "day_price", "loaded_at"]
 
 
@@ -134,7 +125,7 @@ def rooms_store(spark: SparkSession, out: str) -> VersionStore:
 def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out: str, checkpoint: str,
                     stay_schema: T.StructType, room_schema: T.StructType, max_files: int | None = None,
                     available_now: bool = True) -> StreamingQuery:
-    """Maintain stays per room and the current rooms under ``out`` from two streams of versions."""
+    """Keep current stays (room of each stay) and current rooms under ``out`` from two streams."""
     stays = file_stream(spark, stay_source, stay_schema, max_files).select(
         F.lit("stay").alias("kind"), "doc_id", "room_id", F.lit(None).cast("string").alias("description"),
         F.lit(None).cast("int").alias("day_price"), "loaded_at",
@@ -143,31 +134,21 @@ def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out
         F.lit("room").alias("kind"), "doc_id", F.lit(None).cast("bigint").alias("room_id"), "description",
         "day_price", "loaded_at",
     )
-    changes = latest_version_changes(stays.unionByName(rooms), ["kind", "doc_id"], ["loaded_at"], VERSION_COLUMNS)
-    store = rooms_store(spark, out)
+    latest = latest_stream(stays.unionByName(rooms), ["kind", "doc_id"], ["loaded_at"], VERSION_COLUMNS)
+    stay_store = stays_store(spark, out, _ddl(spark, STAY_ROOM_SCHEMA))
+    room_store = rooms_store(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.record(batch.filter(F.col("kind") == "room"), batch_id)
-        stay_changes = batch.filter(F.col("kind") == "stay")
-        deltas = _count_deltas(stay_changes, {"room_id": F.col("room_id")}, {"room_id": F.col("prev_room_id")},
-                               "prev_doc_id")
-        counted = deltas.filter(F.col("room_id").isNotNull()).groupBy("room_id").agg(F.sum("n").alias("n"))
-        counted.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        stay_store.record(batch.filter(F.col("kind") == "stay"), batch_id)
+        room_store.record(batch.filter(F.col("kind") == "room"), batch_id)
 
-    return _run(changes, handle, checkpoint, available_now)
+    return _run(latest, handle, checkpoint, available_now)
 
 
 def room_popularity_report(spark: SparkSession, out: str) -> DataFrame:
-    """Stays per existing room, ranked by stays then room id, from the maintained state."""
-    counts = spark.read.schema("room_id BIGINT, n BIGINT, batch_id BIGINT").parquet(f"{out}/counts")
-    totals = counts.groupBy("room_id").agg(F.sum("n").cast("bigint").alias("total_stays")).filter("total_stays > 0")
-    rooms = rooms_store(spark, out).current()
-    joined = totals.join(rooms, totals["room_id"] == rooms["doc_id"], "inner").select(
-        F.col("room_id").alias("Room_id"), F.translate("description", "\n", " ").alias("Description"),
-        F.col("day_price").alias("Day_price"), "total_stays",
-    )
-    ranked = number_rows(joined, [F.col("total_stays").desc(), F.col("Room_id").asc()])
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    """Stays per existing room, ranked by stays then room id, from the maintained current versions."""
+    stays = stays_store(spark, out, _ddl(spark, STAY_ROOM_SCHEMA)).current()
+    return star.room_popularity(stays, rooms_store(spark, out).current())
 
 
 # ---- document files -----------------------------------------------------------------------------
@@ -192,7 +173,7 @@ def ingest_documents(spark: SparkSession, source: str, out: str, checkpoint: str
     checked = ingest.check_envelopes(envelopes(parsed))
     rejected = ingest.quarantine(parsed, checked)
     docs = ingest.accepted_documents(checked).select(*DOCUMENT_STATE_COLUMNS)
-    changes = latest_version_changes(docs, ["collection", "doc_id"], DOCUMENT_ORDER, DOCUMENT_STATE_COLUMNS)
+    latest = latest_stream(docs, ["collection", "doc_id"], DOCUMENT_ORDER, DOCUMENT_STATE_COLUMNS)
     store = documents_store(spark, out, docs.schema)
 
     def keep_rejected(batch: DataFrame, batch_id: int) -> None:
@@ -202,8 +183,8 @@ def ingest_documents(spark: SparkSession, source: str, out: str, checkpoint: str
         store.record(batch, batch_id)
 
     return [
-        _run(rejected, keep_rejected, f"{checkpoint}/quarantine", available_now),
-        _run(changes, keep_documents, f"{checkpoint}/documents", available_now),
+        _run(rejected, keep_rejected, f"{checkpoint}/quarantine", available_now, mode="append"),
+        _run(latest, keep_documents, f"{checkpoint}/documents", available_now),
     ]
 
 
