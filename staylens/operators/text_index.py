@@ -2,7 +2,7 @@
 
 A corpus is a DataFrame with a key column and text columns.  Analysis turns it into one row per word
 occurrence, then per (key, term) with its frequency.  Postings are the inverted index as a plain table,
-stored range-partitioned and sorted by term so a lookup of a few terms reads few row groups.  A free-text
+stored partitioned and sorted by term so a lookup of a few terms reads few row groups.  A free-text
 query goes through the very same analysis as a one-row DataFrame; its few terms are broadcast to the
 matching join (their number is bounded by the query's length, not by the data).
 """
@@ -69,8 +69,12 @@ def build_postings(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_
 
 
 def write_postings(postings: DataFrame, path: str) -> str:
-    """Store postings range-partitioned and sorted by term, so term lookups prune row groups."""
-    postings.repartitionByRange("term").sortWithinPartitions("term").write.mode("overwrite").parquet(path)
+    """Store postings with each term's rows in one file, files sorted by term.
+
+    Row-group statistics then let a lookup of a few terms skip almost every row group, without the
+    sampling pass a global sort would need.
+    """
+    postings.repartition("term").sortWithinPartitions("term").write.mode("overwrite").parquet(path)
     return path
 
 
