@@ -97,3 +97,15 @@ def match_terms(doc_terms: DataFrame, terms: DataFrame, key: str, carry: list[st
 def lookup_postings(postings: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     """The same match served from stored postings: (key, matched)."""
     return match_terms(postings, terms, key)
+
+
+def match_text(df: DataFrame, key: str, field: str, query: str, stop_words=RUSSIAN_STOP_WORDS,
+               postings: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``field`` shares an analysed term with ``query``, with ``matched`` terms.
+
+    With stored ``postings`` (term, key, ...) the match is a lookup in them instead of a fresh analysis.
+    A query without terms (only stop words or punctuation) matches nothing.
+    """
+    terms = query_terms(df.sparkSession, query, stop_words)
+    doc_terms = postings if postings is not None else analyze(df, key, field, stop_words)
+    return df.join(match_terms(doc_terms, terms, key), key, "inner")

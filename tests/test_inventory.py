@@ -102,3 +102,30 @@ def test_graph_pieces(spark):
     dangling = {r.doc_id: r.reason for r in graph.dangling_references(
         stays, rooms.select(F.col("doc_id").alias("id")), "doc_id", "room_id").collect()}
     assert dangling == {3: "null_room", 4: "unknown_room"}
+
+
+def test_read_documents_validate_rows_and_match_text(spark, tmp_path):
+    from staylens.operators.text_index import build_postings, match_text
+    from staylens.operators.validation import validate_rows
+    from staylens.sources.documents import read_documents
+
+    # Made-up document files written for the test.
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.json").write_text(json.dumps([{"index": "room", "id": 1}, {"index": "room", "id": 2}]), encoding="utf-8")
+    (src / "b.json").write_text("{not json", encoding="utf-8")
+    env, bad = read_documents(spark, str(src))
+    assert sorted(r.pos for r in env.collect()) == [0, 1]
+    assert bad.count() == 1
+
+    df = spark.createDataFrame([(1, "a", [1.0, 2.0]), (1, None, [1.0]), (2, "b", None)],
+                               "id BIGINT, card STRING, vec ARRAY<FLOAT>")
+    got = sorted((r.id, r.rule, r["count"]) for r in validate_rows(df, "id", ["card", "vec"], "vec", 2).collect())
+    assert got == [(1, "bad_length", 1), (1, "null_card", 1), (1, "repeated_key", 2), (2, "null_vec", 1)]
+
+    rooms = spark.createDataFrame([(1, "Люкс с видом"), (2, "Полулюкс"), (3, None)], "doc_id BIGINT, description STRING")
+    direct = {r.doc_id for r in match_text(rooms, "doc_id", "description", "люксы").collect()}
+    via = {r.doc_id for r in match_text(rooms, "doc_id", "description", "люксы",
+                                        postings=build_postings(rooms, "doc_id", "description")).collect()}
+    assert direct == via == {1}
+    assert match_text(rooms, "doc_id", "description", "и в").count() == 0
