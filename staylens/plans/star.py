@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from staylens.functions.scalar import flatten_newlines, stay_cost, stringify_array
 from staylens.operators.ranking import number_rows
 from staylens.operators.relational import grouped_count, join_dimension, sql_over_views
+from staylens.operators.skew import frequent_keys, salted_join
 from staylens.plans.collections import CURRENT_CTES, read_current_rooms, read_current_stays
 from staylens.session import materialize, new_run_folder
 from staylens.sources import csv as csv_io
+from staylens.sources.tables import read_table
 
 ROOM_DIM_FIELDS = ["description", "day_price"]
 FACT_FIELDS = ["client_id", "card", "arriving_date", "staying_period", "services", "room_id"]
@@ -111,9 +113,12 @@ def room_popularity_by_year(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     return ranked.select("year", "Room_id", "Description", "Day_price", "total_stays", F.col("rank").cast("int"))
 
 
-def stays_with_rooms(stays: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Each current stay whose room exists, with the room's price and the stay's cost."""
-    joined = join_dimension(stays, rooms.select("doc_id", "day_price"), "room_id", "doc_id")
+def stays_with_rooms(stays: DataFrame, rooms: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Each current stay whose room exists, with the room's price and the stay's cost.
+
+    ``hot`` (rooms holding a large share of the stays) spreads those rooms' stays over several tasks.
+    """
+    joined = salted_join(stays, rooms.select("doc_id", "day_price"), "room_id", "doc_id", "inner", hot, ["doc_id"])
     return joined.select(
         F.col("doc_id").alias("stay_id"), "client_id", "room_id", "arriving_date", "staying_period", "day_price",
         stay_cost("staying_period", "day_price").alias("cost"),
@@ -268,7 +273,8 @@ def run_room_popularity_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stays_with_rooms(spark: SparkSession, root: str) -> DataFrame:
     cols = ["client_id", "arriving_date", "staying_period", "room_id"]
-    return stays_with_rooms(read_current_stays(spark, root, cols), read_current_rooms(spark, root, ["day_price"]))
+    hot = frequent_keys(read_table(spark, root, "stay_docs", ["room_id"]), "room_id")
+    return stays_with_rooms(read_current_stays(spark, root, cols), read_current_rooms(spark, root, ["day_price"]), hot)
 
 
 def run_room_class_popularity(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,20 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
     for y in exact:
         assert abs(approx[y] - exact[y]) <= 0.05 * exact[y]
     assert approx_distinct(stays, [], "client_id").first()[0] > 0
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from staylens.operators.skew import frequent_keys, salted_join
+
+    # A third of the rows share one key; some keys are null or unknown.
+    rows = [(i, 7 if i % 3 == 0 else (None if i % 17 == 0 else i % 50)) for i in range(3000)]
+    big = spark.createDataFrame(rows, "id BIGINT, room_id BIGINT")
+    small = spark.createDataFrame([(k, k * 10) for k in range(0, 40)], "doc_id BIGINT, price BIGINT")
+    hot = frequent_keys(big, "room_id", fraction=0.5, min_share=0.2)
+    assert [r.room_id for r in hot.collect()] == [7]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = sorted(tuple(r) for r in salted_join(big, small, "room_id", "doc_id", how, hot, ["id"], 8).collect())
+        plain = sorted(tuple(r) for r in salted_join(big, small, "room_id", "doc_id", how).collect())
+        assert salted == plain, how
+    plan = salted_join(big, small, "room_id", "doc_id", "inner", hot, ["id"], 8)._jdf.queryExecution().toString()
+    assert "_salt" in plan
