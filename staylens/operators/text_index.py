@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.text import RUSSIAN_STOP_WORDS, add_russian_stem, is_stop_word, words
+from staylens.operators.skew import frequent_keys, salted_join
+from staylens.session import materialize
 
 
 def tokenize(df: DataFrame, key: str, field: str, carry: list[str] | None = None) -> DataFrame:
@@ -60,12 +62,14 @@ def analyze_fields(df: DataFrame, key: str, fields: dict[str, str | F.Column], s
 def build_postings(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_WORDS) -> DataFrame:
     """(term, key, tf, df): each term's documents with in-document and document frequencies.
 
-    Document frequency is a per-term aggregate joined back; a term held by most documents is a hot
-    join key, which adaptive execution splits or broadcasts by measured size.
+    Term frequencies are computed once; document frequency is a per-term aggregate joined back, with
+    terms held by a large share of the rows spread over several tasks.
     """
-    tf = term_frequencies(analyze(df, key, field, stop_words), key)
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(dfreq, "term", "inner").select("term", key, "tf", "df")
+    tf = materialize(term_frequencies(analyze(df, key, field, stop_words), key))
+    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumnRenamed("term", "_df_term")
+    hot = frequent_keys(tf, "term")
+    joined = salted_join(tf, dfreq, "term", "_df_term", "inner", hot, [key])
+    return joined.select("term", key, "tf", "df")
 
 
 def write_postings(postings: DataFrame, path: str) -> str:

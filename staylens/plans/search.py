@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.buckets import bucket_range
 from staylens.operators.relational import top_k
+from staylens.operators.skew import frequent_keys, salted_join
 from staylens.operators.text_index import (
     analyze,
     analyze_fields,
@@ -25,6 +26,7 @@ from staylens.operators.text_index import (
 )
 from staylens.plans.collections import read_current_rooms, read_current_stays
 from staylens.session import materialize, new_run_folder
+from staylens.sources.tables import read_table
 
 DEFAULT_ROOM_QUERY = "люкс"
 DEFAULT_SERVICE_QUERY = "spa"
@@ -61,13 +63,16 @@ def search_stays_by_service(stays: DataFrame, query: str = DEFAULT_SERVICE_QUERY
     return hits.agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
 
 
-def matching_room_arrivals_by_year(stays: DataFrame, rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY) -> DataFrame:
-    """Stays and nights per arrival year in rooms matching ``query``, empty years between as 0."""
+def matching_room_arrivals_by_year(stays: DataFrame, rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY,
+                                   hot: DataFrame | None = None) -> DataFrame:
+    """Stays and nights per arrival year in rooms matching ``query``, empty years between as 0.
+
+    ``hot`` lists rooms holding a large share of the stays, whose stays are matched over several tasks.
+    """
     terms = query_terms(rooms.sparkSession, query)
     matching = match_terms(description_terms(rooms), terms, "doc_id").select(F.col("doc_id").alias("_rid"))
-    counted = stays.filter(F.col("arriving_date").isNotNull()).join(
-        matching, F.col("room_id") == F.col("_rid"), "left_semi"
-    )
+    counted = salted_join(stays.filter(F.col("arriving_date").isNotNull()), matching, "room_id", "_rid",
+                          "left_semi", hot, ["doc_id"])
     per_year = counted.groupBy(F.trunc("arriving_date", "year").alias("b")).agg(
         F.count(F.lit(1)).alias("stays"), F.coalesce(F.sum("staying_period"), F.lit(0)).alias("nights")
     )
@@ -158,7 +163,8 @@ def run_search_stays_by_service(spark: SparkSession, root: str) -> DataFrame:
 
 def run_matching_room_arrivals_by_year(spark: SparkSession, root: str) -> DataFrame:
     stays = read_current_stays(spark, root, ["arriving_date", "staying_period", "room_id"])
-    return matching_room_arrivals_by_year(stays, read_current_rooms(spark, root, ["description"]))
+    hot = frequent_keys(read_table(spark, root, "stay_docs", ["room_id"]), "room_id")
+    return matching_room_arrivals_by_year(stays, read_current_rooms(spark, root, ["description"]), hot=hot)
 
 
 def run_top_description_terms(spark: SparkSession, root: str) -> DataFrame:
