@@ -190,6 +190,24 @@ def room_occupancy_by_month(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+def room_class_occupancy_by_month(stays: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Occupancy per room class and calendar month: nights booked over (current rooms of the class x days).
+
+    Every current room of a class counts toward its capacity, booked or not; nights come from
+    ``room_occupancy_by_month`` (stays split over the months their nights fall in).
+    """
+    classes = rooms.select("doc_id", room_class(F.col("description")).alias("room_class"))
+    per_room = room_occupancy_by_month(stays, rooms.select("doc_id")).select("room_id", "month", "nights", "days")
+    booked = per_room.join(classes, per_room["room_id"] == classes["doc_id"], "inner").groupBy("room_class", "month").agg(
+        F.sum("nights").cast("bigint").alias("nights"), F.first("days").alias("days")
+    )
+    sizes = classes.groupBy("room_class").agg(F.count(F.lit(1)).alias("rooms"))
+    return booked.join(sizes, booked["room_class"].eqNullSafe(sizes["room_class"]), "inner").select(
+        booked["room_class"], "month", F.col("rooms").cast("bigint").alias("rooms"), "nights", "days",
+        (F.col("nights") / (F.col("rooms") * F.col("days"))).cast("double").alias("occupancy"),
+    )
+
+
 ROOM_POPULARITY_SQL = """
 SELECT l.Room_id AS Room_id, r.Description AS Description, r.Day_price AS Day_price,
        COUNT(l.Id) AS total_stays
@@ -292,6 +310,11 @@ def run_room_occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
     return room_occupancy_by_month(stays, read_current_rooms(spark, root, ["doc_id"]))
 
 
+def run_room_class_occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    stays = read_current_stays(spark, root, ["arriving_date", "staying_period", "room_id"])
+    return room_class_occupancy_by_month(stays, read_current_rooms(spark, root, ["description"]))
+
+
 def run_export_star_schema(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "star")
     tables = export_star_schema(read_current_stays(spark, root), read_current_rooms(spark, root), out)
@@ -428,3 +451,19 @@ SELECT room_id, month, count(*)::BIGINT AS nights, day(last_day(month))::INT AS
        count(*) / day(last_day(month))::DOUBLE AS occupancy
 FROM (SELECT room_id, date_trunc('month', night)::DATE AS month FROM n) GROUP BY room_id, month
 """
+
+ROOM_CLASS_OCCUPANCY_BY_MONTH_SQL = f"""
+WITH {CURRENT_CTES},
+k AS (SELECT doc_id, CASE WHEN description IS NOT NULL THEN lower(regexp_extract(
+        regexp_replace(split_part(description, chr(10), 1), '^\\s+', ''), '^(\\S+)', 1)) END AS room_class
+      FROM cr),
+n AS (SELECT cs.room_id, (cs.arriving_date + INTERVAL (i) DAY)::DATE AS night
+      FROM cs, range(cs.staying_period) AS t(i)
+      WHERE cs.arriving_date IS NOT NULL AND cs.staying_period > 0 AND cs.room_id IS NOT NULL),
+b AS (SELECT k.room_class, date_trunc('month', n.night)::DATE AS month, count(*) AS nights
+      FROM n JOIN k ON n.room_id = k.doc_id GROUP BY 1, 2),
+s AS (SELECT room_class, count(*) AS rooms FROM k GROUP BY 1)
+SELECT b.room_class, b.month, s.rooms::BIGINT AS rooms, b.nights::BIGINT AS nights,
+       day(last_day(b.month))::INT AS days, b.nights / (s.rooms * day(last_day(b.month)))::DOUBLE AS occupancy
+FROM b JOIN s ON b.room_class IS NOT DISTINCT FROM s.room_class
+"""
