@@ -107,3 +107,24 @@ def test_similar_by_text_brute_force(spark, sf001):
     assert [r.doc_id for r in got] == [d for _, d in scored]
     assert [round(r.score, 9) for r in got] == [round(-s, 9) for s, _ in scored]
     assert search.similar_guests_by_text(stays, -1, 5).count() == 0
+
+
+def test_stems_match_plain_version_on_generated_words(spark):
+    import random
+
+    from staylens.functions import text as T
+
+    # Generated words: short stems with every ending group of the algorithm appended, plus reflexive,
+    # superlative and derivational tails, so rare combinations are covered as well as common ones.
+    rng = random.Random(11)
+    letters = "абвгдежзийклмнопрстуфхцчшщъыьэюяё"
+    endings = (T.PERFECTIVE_GERUND_1 + T.PERFECTIVE_GERUND_2 + T.ADJECTIVE + T.PARTICIPLE_1 + T.PARTICIPLE_2
+               + T.REFLEXIVE + T.VERB_1 + T.VERB_2 + T.NOUN + T.SUPERLATIVE + T.DERIVATIONAL + ("нн", "ь", "и", ""))
+    words = set()
+    while len(words) < 4000:
+        base = "".join(rng.choice(letters) for _ in range(rng.randint(1, 6)))
+        tail = rng.choice(endings) + (rng.choice(("", "ся", "сь", "ь", "и")) if rng.random() < 0.3 else "")
+        words.add(base + tail)
+    df = spark.createDataFrame([(w,) for w in sorted(words)], "w STRING")
+    bad = [(r.w, r.s, stem_of) for r in add_russian_stem(df, "w", "s").collect() if r.s != (stem_of := stem(r.w))]
+    assert not bad, bad[:20]
