@@ -128,3 +128,20 @@ def test_stems_match_plain_version_on_generated_words(spark):
     df = spark.createDataFrame([(w,) for w in sorted(words)], "w STRING")
     bad = [(r.w, r.s, stem_of) for r in add_russian_stem(df, "w", "s").collect() if r.s != (stem_of := stem(r.w))]
     assert not bad, bad[:20]
+
+
+def test_words_match_plain_version_on_generated_text(spark):
+    import random
+
+    # Generated strings mixing letters, digits, underscore, a combining mark and the separators whose
+    # meaning depends on their neighbours.
+    rng = random.Random(5)
+    alphabet = list("абвЁёЖzqZ0179_") + [".", ",", ":", "'", "’", "-", "/", " ", ";", "́", "!", "\n"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "k INT, t STRING")
+    got = {}
+    for r in tokenize(df, "k", "t").collect():
+        got.setdefault(r.k, []).append((r.pos, r.token))
+    bad = [(t, sorted(got.get(k, [])), list(enumerate(split_words(t))))
+           for k, t in enumerate(texts) if sorted(got.get(k, [])) != list(enumerate(split_words(t)))]
+    assert not bad, bad[:5]
