@@ -55,3 +55,15 @@ def test_number_rows_matches_sorted_order(spark, scores, parts):
     got = {r.id: r.rank for r in number_rows(df, [F.col("score").desc(), F.col("id").asc()], partitions=parts).collect()}
     order = sorted(range(len(scores)), key=lambda i: (-scores[i], i))
     assert got == {i: n + 1 for n, i in enumerate(order)}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.integers(0, 30), min_size=1, max_size=300), share=st.sampled_from([0.05, 0.1, 0.25, 0.5]))
+def test_frequent_keys_stay_within_their_bound(spark, keys, share):
+    from staylens.operators.skew import frequent_keys
+
+    df = spark.createDataFrame([(k,) for k in keys], "k INT")
+    found = {r.k for r in frequent_keys(df, "k", fraction=1.0, min_share=share).collect()}
+    assert len(found) <= int(1 / share)
+    counts = {k: keys.count(k) for k in set(keys)}
+    assert found == {k for k, n in counts.items() if n >= max(1.0, share * len(keys))}
