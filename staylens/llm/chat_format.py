@@ -43,7 +43,7 @@ LAYOUTS = [
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 BEGIN, NAMED, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The template's marks, and those of other common templates: a first character and what follows it.
-CONTROL = r"(?=\|[a-z_]+\|>|/?s>|/?INST\]|/?SYS>>|</?SYS>>)"
+CONTROL = r"(?=\|[a-z_]+\|>|/?s>|/?INST\]|/?SYS>>)"
 
 
 def fields_of(record: Column) -> Column:

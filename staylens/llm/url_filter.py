@@ -106,14 +106,15 @@ def judge_urls(urls: DataFrame, known: DataFrame, url_col: str = "url") -> DataF
     steps = tested.join(score_urls(tested, weights), "folded").select("accepted", F.floor(100 * F.col("url_score")).alias("step"))
     counts = steps.groupBy("step").agg(F.count(F.when(F.col("accepted"), 1)).alias("yes"), F.count(F.when(~F.col("accepted"), 1)).alias("no")).orderBy("step").collect()
     yes, no = sum(r.yes for r in counts), sum(r.no for r in counts)
+    kinds = {r.accepted for r in known.select("accepted").distinct().collect()}
     best, boundary, below_yes, below_no = -1.0, 0.0, 0, 0
-    for r in counts if yes and no else []:
+    for before, r in zip([None, *counts], counts) if yes and no else []:
         right = (yes - below_yes) / yes + below_no / no
-        if right > best:
-            best, boundary = right, r.step / 100
+        if right > best:  # in the middle of the gap below this score
+            best, boundary = right, (r.step + (before.step if before else r.step)) / 200
         below_yes, below_no = below_yes + r.yes, below_no + r.no
-    if not (yes and no):
-        boundary = float("-inf") if yes or not no else float("inf")
+    if len(kinds) < 2:
+        boundary = float("inf") if kinds == {False} else float("-inf")
     urls = urls.withColumn("folded", fold_url(F.col(url_col)))
     scored = urls.join(score_urls(urls, weights), "folded", "left").withColumn("url_score", F.coalesce("url_score", F.lit(0.0)))
     return scored.withColumn("accepted", F.col("url_score") >= F.lit(boundary)).drop("folded")
