@@ -98,9 +98,9 @@ def fold_yo(col: Column) -> Column:
     return F.translate(col, "ё", "е")
 
 
-def is_stop_word(word: Column, stop_words: tuple[str, ...] | list[str] = RUSSIAN_STOP_WORDS) -> Column:
-    """True when the word (after «ё» folding) is on the stop list."""
-    return fold_yo(word).isin(list(stop_words))
+def is_stop_word(word: Column, stop_words: tuple[str, ...] | list[str] = RUSSIAN_STOP_WORDS, fold: bool = True) -> Column:
+    """True when the word is on the stop list; with ``fold``, «ё» counts as «е»."""
+    return (fold_yo(word) if fold else word).isin(list(stop_words))
 
 
 def _strip(col: Column, pattern: str) -> Column:

@@ -25,9 +25,12 @@ def tokenize(df: DataFrame, key: str, field: str, carry: list[str] | None = None
     return df.select(key, *(carry or []), F.posexplode(words(field)).alias("pos", "token"))
 
 
-def remove_stop_words(tokens: DataFrame, stop_words=RUSSIAN_STOP_WORDS) -> DataFrame:
-    """Drop stop-word occurrences; positions keep their value from before removal."""
-    return tokens.filter(~is_stop_word(F.col("token"), stop_words))
+def remove_stop_words(tokens: DataFrame, stop_words=RUSSIAN_STOP_WORDS, fold: bool = False) -> DataFrame:
+    """Drop the words on the list; positions keep their value from before removal.
+
+    With ``fold``, as for searching, «ё» counts as «е», so «всё» goes with «все».
+    """
+    return tokens.filter(~is_stop_word(F.col("token"), stop_words, fold))
 
 
 def stem_tokens(tokens: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def stem_tokens(tokens: DataFrame) -> DataFrame:
 
 def analyze(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_WORDS, carry: list[str] | None = None) -> DataFrame:
     """(key, pos, token, term) for the non-stop words of ``field`` (plus ``carry`` columns)."""
-    return stem_tokens(remove_stop_words(tokenize(df, key, field, carry), stop_words))
+    return stem_tokens(remove_stop_words(tokenize(df, key, field, carry), stop_words, fold=True))
 
 
 def term_frequencies(analyzed: DataFrame, key: str) -> DataFrame:

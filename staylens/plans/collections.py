@@ -89,7 +89,6 @@ def run_recreate_room_collection(spark: SparkSession, root: str) -> DataFrame:
     store.recreate_collection(stays.withColumn("_id", F.col("doc_id").cast("string")), out, "clients")
     rooms = read_table(spark, root, "room_docs")
     recreate_room_collection(rooms, out)
-    recreate_room_collection(rooms, out)
     return store.scan_collection(spark, out, "room")
 
 

@@ -21,7 +21,8 @@ from staylens.operators.buckets import (
     total_hits,
 )
 from staylens.functions.scalar import bucket_key
-from staylens.operators.sketches import shard_counts, top_terms_from_shard_counts
+from staylens.operators.ranking import top_k_per_group
+from staylens.operators.sketches import shard_counts
 from staylens.plans.collections import CURRENT_CTES, read_current_stays
 from staylens.session import materialize, new_run_folder
 from staylens.sources.results import write_result_json, read_result_json
@@ -113,7 +114,7 @@ def service_counts_per_year(stays: DataFrame) -> DataFrame:
 
 
 def approx_top_rooms_per_year(stays: DataFrame, size: int = 10, shards: int = 8) -> DataFrame:
-    """Yearly buckets with the top rooms counted per shard of stays, with per-row and per-bucket error bounds.
+    """Yearly buckets with the top rooms counted per shard of stays, with error bounds, which are 0.
 
     One pass over the stays gives counts per (year, shard, room); the exact yearly totals and the shard
     reports are both derived from that small table.
@@ -131,9 +132,12 @@ def approx_top_rooms_per_year(stays: DataFrame, size: int = 10, shards: int = 8)
         "bucket", bucket_key("bucket").alias("key"), F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count"),
         "_total",
     )
-    kept = top_terms_from_shard_counts(counts, "bucket", "room_id", size)
-    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"), F.max("doc_count_error_upper_bound").alias("_b"))
-    out = hist.join(kept.drop("doc_count_error_upper_bound"), "bucket", "left").join(kept_sum, "bucket", "left")
+    # the shards' counts are complete, so their sums are exact and no bound is above 0
+    rooms = counts.filter(F.col("room_id").isNotNull()).groupBy("bucket", "room_id").agg(F.sum("_n").alias("room_count"))
+    order = [F.desc("room_count"), F.col("room_id").cast("string").asc()]
+    kept = top_k_per_group(rooms, ["bucket"], order, size).withColumn("error", F.lit(0))
+    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"), F.lit(0).alias("_b"))
+    out = hist.join(kept, "bucket", "left").join(kept_sum, "bucket", "left")
     return out.select(
         "key", "doc_count", F.col("rank").cast("int"), "room_id", F.col("room_count").cast("bigint"),
         F.col("error").cast("bigint"), F.coalesce("_b", F.lit(0)).cast("bigint").alias("doc_count_error_upper_bound"),

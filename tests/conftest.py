@@ -11,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from staylens.session import build_session
 
-    s = build_session("staylens-tests", master="local[*]", conf={"spark.sql.shuffle.partitions": "8"})
+    s = build_session("staylens-tests", master="local[*]", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     yield s
     s.stop()
 
