@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staylens.sources.tables import read_table
 
-#: Pages with a marked article that the weights are learned from, at most.
+#: Pages that the weights are learned from, about, chosen by a hash of the page.
 TRAINING_PAGES = 4000
 #: Elements whose content is no text.
 RAW = "script style noscript template svg math iframe object canvas textarea select title"
@@ -106,7 +106,9 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
         kinds = list(inner.keys() | outer.keys())
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array([inner[k] for k in kinds], pa.int64()), pa.array([outer[k] for k in kinds], pa.int64())], ["kind", "inner", "outer"])
 
-    marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]")).select("html").limit(TRAINING_PAGES)
+    share = min(1.0, TRAINING_PAGES / max(1, pages.count()))
+    some = pages.select("html").filter(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    marked = some.filter(F.lower("html").rlike("<(article|main)[ >]"))
     counts = marked.mapInArrow(count, "kind string, inner long, outer long").groupBy("kind").agg(F.sum("inner"), F.sum("outer"))
     common = counts.orderBy(F.desc(F.col("sum(inner)") + F.col("sum(outer)")), "kind").limit(1000)
     out = {}
