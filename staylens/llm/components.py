@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbours below its smallest neighbour, then hang its smaller neighbours there as well.  The edge
     table never grows, neighbour lists are never gathered, and the number of rounds is logarithmic.
     """
-    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b").distinct()
+    edges = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b").distinct())
     seen = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
