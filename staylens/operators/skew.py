@@ -2,12 +2,14 @@
 
 ``frequent_keys`` estimates the hot keys of a table from a sample: keys holding at least ``min_share`` of
 the sampled rows.  There can be at most ``1 / min_share`` of them, so the result has a proven bound and may
-be broadcast.  The estimate only decides where work is spread; it never changes a join's result.
+be broadcast.  The sample is counted once and stored, so both sides of a join see the same hot keys.  The estimate
+only decides where work is spread; it never changes a join's result.
 
 ``salted_join`` joins a large side to a side with one row per key.  Rows of the large side whose key is hot
 get a salt in ``[0, salts)`` from a hash of ``salt_by`` (deterministic, so a retried task sends every row
 to the same place); the other side's rows for hot keys are repeated once per salt.  The join then runs on
-(key, salt), so a hot key's rows are spread over ``salts`` tasks instead of one.
+(key, salt), so a hot key's rows are spread over ``salts`` tasks instead of one.  Rows without a key match nothing
+and are spread in the same way.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import materialize
+
 
 def frequent_keys(df: DataFrame, key: str, fraction: float = 0.01, min_share: float = 0.001, seed: int = 7) -> DataFrame:
     """Keys holding at least ``min_share`` of a sample of ``df`` (one column ``key``, at most 1/min_share rows)."""
     sample = df.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     threshold = max(1.0, min_share * total)
     return counts.filter(F.col("_n") >= F.lit(threshold)).select(key)
@@ -41,7 +45,7 @@ def salted_join(
     tagged = big.join(hot_keys, big[big_key] == hot_keys["_hot_key"], "left")
     tagged = tagged.withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))).otherwise(F.lit(0)),
+        F.when(F.col("_hot") | F.col(big_key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))).otherwise(F.lit(0)),
     ).drop("_hot_key", "_hot")
     spread = small.join(hot_keys, small[small_key] == hot_keys["_hot_key"], "left")
     spread = spread.withColumn(

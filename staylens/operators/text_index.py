@@ -75,13 +75,14 @@ def build_postings(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_
     return joined.select("term", key, "tf", "df")
 
 
-def write_postings(postings: DataFrame, path: str) -> str:
-    """Store postings with each term's rows in one file, files sorted by term.
+def write_postings(postings: DataFrame, path: str, split_rows: int = 1_000_000) -> str:
+    """Store postings sorted by term, a term's rows together unless it has more than ``split_rows``.
 
     Row-group statistics then let a lookup of a few terms skip almost every row group, without the
-    sampling pass a global sort would need.
+    sampling pass a global sort would need.  The document frequency tells how many tasks share a frequent term.
     """
-    postings.repartition("term").sortWithinPartitions("term").write.mode("overwrite").parquet(path)
+    parts = F.greatest(F.lit(1), F.ceil(F.col("df") / split_rows))
+    postings.repartition("term", F.pmod(F.xxhash64(*postings.columns), parts)).sortWithinPartitions("term").write.mode("overwrite").parquet(path)
     return path
 
 

@@ -139,8 +139,10 @@ def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out
     room_store = rooms_store(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         stay_store.record(batch.filter(F.col("kind") == "stay"), batch_id)
         room_store.record(batch.filter(F.col("kind") == "room"), batch_id)
+        batch.unpersist()
 
     return _run(latest, handle, checkpoint, available_now)
 

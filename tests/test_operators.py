@@ -79,7 +79,7 @@ def test_bucket_counts_add_up_on_real_rows(spark, sf001):
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
     # Made-up card texts with the characters that break naive CSV handling.
-    rows = [(1, 'Имя: "Пётр", 8\nКомната: 7 '), (2, ""), (3, None), (4, "  edge  "), (5, "a,b\r\nc"), (6, "tab\there")]
+    rows = [(1, 'Имя: "Пётр", 8\nКомната: 7 '), (2, ""), (3, None), (4, "  edge  "), (5, "a,b\r\nc"), (6, "tab\there"), (7, "\\N")]
     df = spark.createDataFrame(rows, "Id BIGINT, Card STRING")
     path = str(tmp_path / "client")
     csv_io.write_csv(df, path)
