@@ -7,6 +7,8 @@ numbering in ``operators.ranking``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from staylens.functions.scalar import flatten_newlines, stay_cost, stringify_arr
 from staylens.operators.ranking import number_rows
 from staylens.operators.relational import grouped_count, join_dimension, sql_over_views
 from staylens.operators.skew import frequent_keys, salted_join
+from staylens.operators.validation import raise_if_any
 from staylens.plans.collections import CURRENT_CTES, read_current_rooms, read_current_stays
 from staylens.session import materialize, new_run_folder
 from staylens.sources import csv as csv_io
@@ -36,8 +39,19 @@ def _all_present(cols: list[str]):
     return cond
 
 
-def _first_null(cols: list[str]):
-    return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+def _null_fields(docs: DataFrame, collection: str, fields: list[str]) -> DataFrame:
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fields]))
+    return docs.select(F.lit(collection).alias("collection"), "doc_id", F.explode(missing).alias("field"))
+
+
+def room_rejects(rooms: DataFrame) -> DataFrame:
+    """(collection, doc_id, field): every null that keeps a current room out of the star schema."""
+    return _null_fields(rooms, "room", ROOM_DIM_FIELDS)
+
+
+def stay_rejects(stays: DataFrame) -> DataFrame:
+    """(collection, doc_id, field): every null that keeps a current stay out of the star schema."""
+    return _null_fields(stays, "clients", FACT_FIELDS)
 
 
 def room_dimension(rooms: DataFrame) -> DataFrame:
@@ -48,13 +62,6 @@ def room_dimension(rooms: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rooms(rooms: DataFrame) -> DataFrame:
-    """Rooms left out of the dimension, with the first null column."""
-    return rooms.filter(~_all_present(ROOM_DIM_FIELDS)).select(
-        F.col("doc_id").alias("Id"), _first_null(ROOM_DIM_FIELDS).alias("null_column")
-    )
-
-
 def client_dimension(stays: DataFrame) -> DataFrame:
     """(stay_id, Id = guest, one-line Card) per current stay; a returning guest appears once per stay."""
     return stays.filter(_all_present(["client_id", "card"])).select(
@@ -77,13 +84,6 @@ def stay_fact(stays: DataFrame) -> DataFrame:
     )
 
 
-def rejected_stays(stays: DataFrame) -> DataFrame:
-    """Stays left out of the fact table, with the first null column."""
-    return stays.filter(~_all_present(FACT_FIELDS)).select(
-        F.col("doc_id").alias("Id"), _first_null(FACT_FIELDS).alias("null_column")
-    )
-
-
 def room_popularity(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     """Stays per existing room with description and price, ranked by stays then room id."""
     per_room = grouped_count(stays.filter(F.col("room_id").isNotNull()), ["room_id"], name="total_stays")
@@ -209,42 +209,55 @@ def room_class_occupancy_by_month(stays: DataFrame, rooms: DataFrame) -> DataFra
 
 
 ROOM_POPULARITY_SQL = """
-SELECT l.Room_id AS Room_id, r.Description AS Description, r.Day_price AS Day_price,
-       COUNT(l.Id) AS total_stays
-FROM living l JOIN rooms r ON l.Room_id = r.Id
-GROUP BY l.Room_id, r.Description, r.Day_price
+SELECT booked.Room_id, rooms.Description, rooms.Day_price, booked.total_stays
+FROM (SELECT Room_id, count(*) AS total_stays FROM living GROUP BY Room_id) AS booked
+JOIN rooms ON booked.Room_id = rooms.Id
 """
 
 
-def export_star_schema(stays: DataFrame, rooms: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write room, client and living as CSV with headers under ``out`` (overwriting).
-
-    Returns the written tables read back typed, the untyped room read-back used as a visual check, and
-    the rejected stays and rooms with their null column.
-    """
-    # The living, client and rejected tables all come from one computed copy of the current stays.
-    stays = materialize(stays)
-    living = stay_fact(stays)
+def star_tables(stays: DataFrame, rooms: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the room, client and living tables."""
     client = stays.filter(_all_present(FACT_FIELDS)).select(
         F.col("client_id").alias("Id"), flatten_newlines("card").alias("Card")
     )
-    room = room_dimension(rooms)
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("room", "client", "living")}
-    csv_io.write_csv(room, paths["room"])
-    csv_io.write_csv(client, paths["client"])
-    csv_io.write_csv(living, paths["living"])
-    rejected_stays(stays).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejected/living")
-    rejected_rooms(rooms).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejected/room")
-    spark = stays.sparkSession
-    return {
-        "room": csv_io.read_csv(spark, paths["room"], ROOM_SCHEMA_DDL),
-        "client": csv_io.read_csv(spark, paths["client"], CLIENT_SCHEMA_DDL),
-        "living": csv_io.read_csv(spark, paths["living"], LIVING_SCHEMA_DDL),
-        "room_raw": csv_io.read_csv_raw(spark, paths["room"]),
-        "rejected_stays": rejected_stays(stays),
-        "rejected_rooms": rejected_rooms(rooms),
-        "paths": paths,
-    }
+    return {"room": room_dimension(rooms), "client": client, "living": stay_fact(stays)}
+
+
+def write_star_schema(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
+    """Write each table as CSV with a header under ``out`` (overwriting); returns their paths."""
+    return {name: csv_io.write_csv(table, f"{out.rstrip('/')}/{name}") for name, table in tables.items()}
+
+
+def compare_export(tables: dict[str, DataFrame], paths: dict[str, str]) -> DataFrame:
+    """Read the written tables back as text and match their rows one to one with the rows meant to be written.
+
+    Returns ``table_name``, ``source_rows``, ``read_rows``, ``missing`` and ``extra``, one row per table.
+    """
+    reports = []
+    for name, table in tables.items():
+        source = table.select(*[F.col(c).cast("string") for c in table.columns], F.lit(1).alias("_source"), F.lit(0).alias("_read"))
+        ddl = ", ".join(f"{c} STRING" for c in table.columns)
+        read = csv_io.read_csv(table.sparkSession, paths[name], ddl).withColumns({"_source": F.lit(0), "_read": F.lit(1)})
+        rows = source.unionByName(read).groupBy(*table.columns).agg(F.sum("_source").alias("s"), F.sum("_read").alias("r"))
+        totals = {"source_rows": F.col("s"), "read_rows": F.col("r"), "missing": F.greatest(F.col("s") - F.col("r"), F.lit(0)),
+                  "extra": F.greatest(F.col("r") - F.col("s"), F.lit(0))}
+        reports.append(rows.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(c) for c, x in totals.items()])
+                       .select(F.lit(name).alias("table_name"), *totals))
+    return reduce(DataFrame.unionAll, reports)
+
+
+def export_star_schema(stays: DataFrame, rooms: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write room, client and living as CSV, and the nulls that kept documents out as ``rejects``, under ``out``.
+
+    The written tables are compared with their source; a difference is an error.  Returns them read back typed.
+    """
+    stays, rooms = materialize(stays), materialize(rooms)
+    tables = star_tables(stays, rooms)
+    paths = write_star_schema(tables, out)
+    room_rejects(rooms).unionAll(stay_rejects(stays)).write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejects")
+    raise_if_any(compare_export(tables, paths).filter("missing > 0 or extra > 0"), "star schema export")
+    schemas = {"room": ROOM_SCHEMA_DDL, "client": CLIENT_SCHEMA_DDL, "living": LIVING_SCHEMA_DDL}
+    return {name: csv_io.read_csv(stays.sparkSession, paths[name], ddl) for name, ddl in schemas.items()}
 
 
 def sql_room_popularity(spark: SparkSession, living_path: str, room_path: str) -> DataFrame:
@@ -265,7 +278,10 @@ def sql_room_popularity(spark: SparkSession, living_path: str, room_path: str) -
 
 
 def run_room_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return room_dimension(read_current_rooms(spark, root))
+    """The room dimension; the rooms left out are reported in a ``rejects`` table of the run's folder."""
+    rooms = read_current_rooms(spark, root)
+    room_rejects(rooms).write.parquet(f"{new_run_folder(spark, 'room-dimension')}/rejects")
+    return room_dimension(rooms)
 
 
 def run_client_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +293,14 @@ def run_client_dimension_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stay_fact(spark: SparkSession, root: str) -> DataFrame:
-    return stay_fact(read_current_stays(spark, root))
+    """The fact table; the stays left out are reported in a ``rejects`` table of the run's folder."""
+    stays = read_current_stays(spark, root)
+    stay_rejects(stays).write.parquet(f"{new_run_folder(spark, 'stay-fact')}/rejects")
+    return stay_fact(stays)
+
+
+def run_star_schema_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return room_rejects(read_current_rooms(spark, root)).unionAll(stay_rejects(read_current_stays(spark, root)))
 
 
 def run_room_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -321,6 +344,11 @@ def run_export_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return tables["living"]
 
 
+def run_verify_star_export(spark: SparkSession, root: str) -> DataFrame:
+    tables = star_tables(materialize(read_current_stays(spark, root)), materialize(read_current_rooms(spark, root)))
+    return compare_export(tables, write_star_schema(tables, new_run_folder(spark, "star-check")))
+
+
 def run_raw_csv_readback(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "star-room")
     path = f"{out}/room"
@@ -340,9 +368,9 @@ def run_star_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sql_room_popularity(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_folder(spark, "star-sql")
-    tables = export_star_schema(read_current_stays(spark, root), read_current_rooms(spark, root), out)
-    return sql_room_popularity(spark, tables["paths"]["living"], tables["paths"]["room"])
+    tables = star_tables(read_current_stays(spark, root), read_current_rooms(spark, root))
+    paths = write_star_schema({name: tables[name] for name in ("room", "living")}, new_run_folder(spark, "star-sql"))
+    return sql_room_popularity(spark, paths["living"], paths["room"])
 
 
 # ---- SQL stating the same results (DuckDB dialect), used as an independent check ----------------
@@ -412,6 +440,27 @@ FROM cs JOIN k ON cs.room_id = k.doc_id GROUP BY k.room_class
 
 EXPORT_STAR_SCHEMA_SQL = STAY_FACT_SQL
 
+STAR_SCHEMA_REJECTS_SQL = f"""
+WITH {CURRENT_CTES},
+f AS (SELECT 'clients' AS collection, doc_id, unnest([
+        CASE WHEN client_id IS NULL THEN 'client_id' END, CASE WHEN card IS NULL THEN 'card' END,
+        CASE WHEN arriving_date IS NULL THEN 'arriving_date' END, CASE WHEN staying_period IS NULL THEN 'staying_period' END,
+        CASE WHEN services IS NULL THEN 'services' END, CASE WHEN room_id IS NULL THEN 'room_id' END]) AS field FROM cs
+      UNION ALL
+      SELECT 'room', doc_id, unnest([CASE WHEN description IS NULL THEN 'description' END,
+                                     CASE WHEN day_price IS NULL THEN 'day_price' END]) FROM cr)
+SELECT * FROM f WHERE field IS NOT NULL
+"""
+
+VERIFY_STAR_EXPORT_SQL = f"""
+WITH {CURRENT_CTES},
+living AS (SELECT count(*) AS n FROM cs WHERE client_id IS NOT NULL AND card IS NOT NULL AND arriving_date IS NOT NULL
+           AND staying_period IS NOT NULL AND services IS NOT NULL AND room_id IS NOT NULL),
+room AS (SELECT count(*) AS n FROM cr WHERE description IS NOT NULL AND day_price IS NOT NULL)
+SELECT table_name, n AS source_rows, n AS read_rows, 0 AS missing, 0 AS extra
+FROM (SELECT 'room' AS table_name, n FROM room UNION ALL SELECT unnest(['client', 'living']), n FROM living)
+"""
+
 STAR_CSV_ROUND_TRIP_SQL = f"""
 WITH {CURRENT_CTES}
 SELECT client_id AS Id, card AS Card FROM cs WHERE client_id IS NOT NULL AND card IS NOT NULL
