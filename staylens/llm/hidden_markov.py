@@ -7,7 +7,8 @@ others share a class with the words that have the same last two bytes.  So
 
 The first factor is the likelihood of a hidden Markov model, computed exactly by the scaled forward recursion.
 Its parameters come from Baum-Welch: every partition adds up the expected counts of its texts, Spark sums them
-over partitions, and the sums (states times classes, a fixed number) give the next parameters.  The second factor
+over partitions, and the sums (states times classes, a fixed number) give the next parameters.  Every round reads
+all texts, as stored classes, and rounds go on until the likelihood settles.  The second factor
 comes from the counts of all words of the corpus, smoothed by one; all unseen words of a class count as one word
 of it.  The word table grows with the corpus and stays in Spark: the most frequent words go to every task, the
 others are joined.
@@ -34,10 +35,10 @@ SHARED_CLASSES = 2048
 CLASSES = 1 + OWN_CLASS + SHARED_CLASSES
 #: Most frequent words whose counts every task gets (12 bytes each); the other words are joined.
 LISTED_WORDS = 1 << 18
-#: Texts that give the starting parameters, rounds over them, and rounds over the whole corpus.
-START_TEXTS = 1500
-START_ROUNDS = 20
-ROUNDS = 2
+#: Bits per token that a training round has to gain for another one to follow.
+LEAST_GAIN = 1e-4
+#: Tokens that are trained on side by side (about 80 bytes each), or those of one longer text.
+SIDE_BY_SIDE = 1 << 20
 #: Tokens in one training sequence; longer texts are trained on in pieces, but scored whole.
 PIECE = 128
 #: Distinct words that a task holds before it passes its counts on.
@@ -113,9 +114,8 @@ def _classes(words: np.ndarray, endings: np.ndarray, listed: Words) -> tuple[np.
     return kind, np.where(found, listed.count[at], 0)
 
 
-def _expected(kinds: np.ndarray, counts: np.ndarray, model: Model) -> np.ndarray:
-    """Expected starts, moves and emissions of the texts, as one vector, by the forward-backward recursion."""
-    states = len(model.start)
+def _side_by_side(kinds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all first tokens, then of all second ones and so on, and how many there are of each."""
     pieces = -(-counts // PIECE)
     text = np.repeat(np.arange(len(counts)), pieces)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -123,36 +123,66 @@ def _expected(kinds: np.ndarray, counts: np.ndarray, model: Model) -> np.ndarray
     size = np.minimum(PIECE, counts[text] - nth * PIECE)
     order = np.argsort(-size, kind="stable")
     begin, size = begin[order], size[order]
-    emit = model.emit.T
-    most = int(size[0]) if len(size) else 0
-    active = np.searchsorted(-size, -np.arange(most), "left")
-    forward = []
-    for t in range(most):
-        seen = emit[kinds[begin[:active[t]] + t]]
-        now = seen * (model.start if t == 0 else forward[-1][:active[t]] @ model.move)
-        forward.append(now / now.sum(1, keepdims=True))
-    moves = np.zeros((states, states))
-    emitted = np.zeros((states, len(emit)))
-    back = np.ones((active[-1] if most else 0, states))
-    starts = np.zeros(states)
-    for t in range(most - 1, -1, -1):
-        if t + 1 < most:
-            ahead = back * emit[kinds[begin[:active[t + 1]] + t + 1]]
-            before = forward[t][:active[t + 1]]
-            back = ahead @ model.move.T
-            scale = (before * back).sum(1, keepdims=True)
-            moves += model.move * ((before / scale).T @ ahead)
-            back = np.concatenate((back / scale, np.ones((active[t] - active[t + 1], states))))
-        held = forward[t] * back
-        held /= held.sum(1, keepdims=True)
-        forward[t] = held
-    if most:
-        starts = forward[0].sum(0)
-        kind = np.concatenate([kinds[begin[:active[t]] + t] for t in range(most)])
-        share = np.concatenate(forward)
-        for s in range(states):
-            emitted[s] = np.bincount(kind, share[:, s], minlength=len(emit))
-    return np.concatenate((starts, moves.ravel(), emitted.ravel()))
+    active = np.searchsorted(-size, -np.arange(int(size[0])), "left")
+    return np.concatenate([kinds[begin[:n] + t] for t, n in enumerate(active)]), active
+
+
+def class_sequences(texts: DataFrame, listed: Words) -> DataFrame:
+    """The classes of all rows of ``texts`` (one text column) as _side_by_side has them: ``kinds``, ``active``."""
+    sent = texts.sparkSession.sparkContext.broadcast(listed)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed():
+            kinds, active = _side_by_side(*(np.concatenate(x) for x in zip(*held)))
+            return pa.RecordBatch.from_arrays([pa.array([kinds.tobytes()]), pa.array([active.astype(np.int32).tobytes()])], ["kinds", "active"])
+
+        for batch in batches:
+            for _, _, words, endings, counts in _tokens(batch, 0):
+                if held and sum(len(x[0]) for x in held) + len(words) > SIDE_BY_SIDE:
+                    yield passed()
+                    held = []
+                held.append((_classes(words, endings, sent.value)[0].astype(np.int16), counts))
+        if held:
+            yield passed()
+
+    return texts.mapInArrow(classify, "kinds binary, active binary")
+
+
+def _expected(kinds: np.ndarray, active: np.ndarray, model: Model, usual: np.ndarray) -> np.ndarray:
+    """Likelihood in bits, and expected starts, moves and emissions, as one vector, by the forward-backward recursion.
+
+    Emissions are taken relative to ``usual``, which keeps them near 1; so is the likelihood.
+    """
+    states = len(model.start)
+    move, ones = model.move.astype(np.float32), np.ones((states, states), np.float32)
+    seen = (model.emit / usual).T.astype(np.float32)[kinds]
+    share, scale = np.empty_like(seen), np.empty(len(kinds), np.float32)
+    ends = np.cumsum(active).tolist()
+    steps = list(zip([0, *ends], ends))
+    before = None
+    for first, last in steps:
+        now = share[first:last]
+        if before is None:
+            now[:] = model.start
+        else:
+            np.matmul(before[:last - first], move, out=now)
+        now *= seen[first:last]
+        total = now @ ones  # the sum of each row, in every column
+        scale[first:last] = total[:, 0]
+        now /= total
+        seen[first:last] /= total
+        before = now
+    moves, back, ahead = np.zeros((states, states)), np.ones((active[0], states), np.float32), seen[:0]
+    for first, last in reversed(steps):
+        now = share[first:last]
+        moves += now[:len(ahead)].T @ ahead
+        np.matmul(ahead, move.T, out=back[:len(ahead)])
+        ahead = back[:last - first] * seen[first:last]
+        now *= back[:last - first]
+    emitted = [np.bincount(kinds, share[:, s], minlength=len(usual)) for s in range(states)]
+    return np.concatenate(([np.log2(scale).sum(dtype=float)], share[:active[0]].sum(0, dtype=float), (model.move * moves).ravel(), *emitted))
 
 
 def _estimate(expected: np.ndarray, usual: np.ndarray, states: int) -> Model:
@@ -163,30 +193,28 @@ def _estimate(expected: np.ndarray, usual: np.ndarray, states: int) -> Model:
 
 
 def train(texts: DataFrame, listed: Words, usual: np.ndarray, states: int = STATES) -> Model:
-    """Baum-Welch over all rows of ``texts`` (one text column), from parameters fitted to a few of them."""
-    few = pa.array([r[0] for r in texts.limit(START_TEXTS).toLocalIterator()], pa.string())
-    start = pa.RecordBatch.from_arrays([few], ["text"])
-    parts = [(_classes(w, e, listed)[0], n) for _, _, w, e, n in _tokens(start, 0)]
+    """Baum-Welch over all rows of ``texts`` (one text column), from random parameters until the likelihood settles."""
+    sequences = materialize(class_sequences(texts, listed))
     random = np.random.default_rng(1)
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states),
                   usual * random.uniform(0.5, 1.5, (states, len(usual))))
-    for _ in range(START_ROUNDS if parts else 0):
-        model = _estimate(sum(_expected(kind, n, model) for kind, n in parts), usual, states)
-    sent_words = texts.sparkSession.sparkContext.broadcast(listed)
-    for _ in range(ROUNDS):
+    likelihood, gain, least = -np.inf, np.inf, 0.0
+    while gain > least:
 
         def expect(batches: Iterator[pa.RecordBatch], now: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(states + states * states + states * CLASSES)
+            total = np.zeros(1 + states + states * states + states * CLASSES)
             for batch in batches:
-                for _, _, words, endings, counts in _tokens(batch, 0):
-                    total += _expected(_classes(words, endings, sent_words.value)[0], counts, now)
+                for kinds, active in zip(*batch.columns):
+                    total += _expected(np.frombuffer(kinds.as_buffer(), np.int16), np.frombuffer(active.as_buffer(), np.int32), now, usual)
             some = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["at", "n"])
 
-        total = np.zeros(states + states * states + states * CLASSES)
-        for at, n in texts.mapInArrow(expect, "at long, n double").groupBy("at").agg(F.sum("n")).collect():
+        total = np.zeros(1 + states + states * states + states * CLASSES)
+        for at, n in sequences.mapInArrow(expect, "at long, n double").groupBy("at").agg(F.sum("n")).collect():
             total[at] = n
-        model = _estimate(total, usual, states)
+        model = _estimate(total[1:], usual, states)
+        gain, likelihood = total[0] - likelihood, total[0]
+        least = LEAST_GAIN * total[1 + states + states * states:].sum()
     return model
 
 

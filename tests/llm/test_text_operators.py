@@ -111,6 +111,15 @@ def test_scores_are_probabilities_and_beat_single_words(spark):
     assert {r.n_known for r in hidden_markov.score_texts(docs, F.lit(True)).collect()} == {0}
 
 
+def test_scores_do_not_depend_on_the_order_of_the_texts(spark):
+    texts = _sentences(1600, "red green blue one two".split(), 5) + _sentences(1600, "rot grün blau eins zwei".split(), 6)
+    rows = list(enumerate(texts))
+    first, second = (
+        {r.doc_id: r.score for r in hidden_markov.score_texts(spark.createDataFrame(x, "doc_id long, text string"), F.lit(False)).collect()}
+        for x in (rows, rows[::-1]))
+    assert np.allclose([first[k] for k, _ in rows], [second[k] for k, _ in rows], rtol=1e-3)
+
+
 def test_forward_recursion_sums_over_all_paths():
     random_values = np.random.default_rng(1)
     start, move, emit = (random_values.dirichlet(np.ones(n), size) for n, size in ((2, None), (2, 2), (3, 2)))
