@@ -39,8 +39,8 @@ LISTED_WORDS = 1 << 18
 LEAST_GAIN = 1e-4
 #: Tokens that are trained on side by side (about 80 bytes each), or those of one longer text.
 SIDE_BY_SIDE = 1 << 20
-#: Tokens in one training sequence; longer texts are trained on in pieces, but scored whole.
-PIECE = 128
+#: Tokens that a task holds (2 bytes each) to put texts of like length together.
+HELD_TOKENS = 1 << 23
 #: Distinct words that a task holds before it passes its counts on.
 HELD_WORDS = 1 << 20
 #: The end of a text, a word that no text can hold.
@@ -114,17 +114,16 @@ def _classes(words: np.ndarray, endings: np.ndarray, listed: Words) -> tuple[np.
     return kind, np.where(found, listed.count[at], 0)
 
 
-def _side_by_side(kinds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all first tokens, then of all second ones and so on, and how many there are of each."""
-    pieces = -(-counts // PIECE)
-    text = np.repeat(np.arange(len(counts)), pieces)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = (np.cumsum(counts) - counts)[text] + nth * PIECE
-    size = np.minimum(PIECE, counts[text] - nth * PIECE)
-    order = np.argsort(-size, kind="stable")
-    begin, size = begin[order], size[order]
-    active = np.searchsorted(-size, -np.arange(int(size[0])), "left")
-    return np.concatenate([kinds[begin[:n] + t] for t, n in enumerate(active)]), active
+def _side_by_side(kinds: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For groups of texts of like length: classes of all first tokens, then of all second ones and so on, and how many
+    there are of each."""
+    order = np.argsort(-counts, kind="stable")
+    begin, size = (np.cumsum(counts) - counts)[order], counts[order]
+    group = (np.cumsum(size) - 1) // SIDE_BY_SIDE
+    cuts = np.flatnonzero(np.diff(group)) + 1
+    for begin, size in zip(np.split(begin, cuts), np.split(size, cuts)):
+        active = np.searchsorted(-size, -np.arange(int(size[0])), "left")
+        yield np.concatenate([kinds[begin[:n] + t] for t, n in enumerate(active)]), active
 
 
 def class_sequences(texts: DataFrame, listed: Words) -> DataFrame:
@@ -135,17 +134,17 @@ def class_sequences(texts: DataFrame, listed: Words) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def passed():
-            kinds, active = _side_by_side(*(np.concatenate(x) for x in zip(*held)))
-            return pa.RecordBatch.from_arrays([pa.array([kinds.tobytes()]), pa.array([active.astype(np.int32).tobytes()])], ["kinds", "active"])
+            for kinds, active in _side_by_side(*(np.concatenate(x) for x in zip(*held))):
+                yield pa.RecordBatch.from_arrays([pa.array([kinds.tobytes()]), pa.array([active.astype(np.int32).tobytes()])], ["kinds", "active"])
 
         for batch in batches:
             for _, _, words, endings, counts in _tokens(batch, 0):
-                if held and sum(len(x[0]) for x in held) + len(words) > SIDE_BY_SIDE:
-                    yield passed()
+                if held and sum(len(x[0]) for x in held) + len(words) > HELD_TOKENS:
+                    yield from passed()
                     held = []
                 held.append((_classes(words, endings, sent.value)[0].astype(np.int16), counts))
         if held:
-            yield passed()
+            yield from passed()
 
     return texts.mapInArrow(classify, "kinds binary, active binary")
 
@@ -157,7 +156,7 @@ def _expected(kinds: np.ndarray, active: np.ndarray, model: Model, usual: np.nda
     """
     states = len(model.start)
     move, ones = model.move.astype(np.float32), np.ones((states, states), np.float32)
-    seen = (model.emit / usual).T.astype(np.float32)[kinds]
+    seen = np.take(np.ascontiguousarray((model.emit / usual).T, np.float32), kinds, axis=0)
     share, scale = np.empty_like(seen), np.empty(len(kinds), np.float32)
     ends = np.cumsum(active).tolist()
     steps = list(zip([0, *ends], ends))
@@ -175,10 +174,12 @@ def _expected(kinds: np.ndarray, active: np.ndarray, model: Model, usual: np.nda
         seen[first:last] /= total
         before = now
     moves, back, ahead = np.zeros((states, states)), np.ones((active[0], states), np.float32), seen[:0]
-    for first, last in reversed(steps):
+    for k, (first, last) in enumerate(reversed(steps)):
         now = share[first:last]
         moves += now[:len(ahead)].T @ ahead
         np.matmul(ahead, move.T, out=back[:len(ahead)])
+        if k % 64 == 0:  # rounding errors would add up over a long text
+            back[:last - first] /= (now * back[:last - first]) @ ones
         ahead = back[:last - first] * seen[first:last]
         now *= back[:last - first]
     emitted = [np.bincount(kinds, share[:, s], minlength=len(usual)) for s in range(states)]

@@ -120,6 +120,16 @@ def test_scores_do_not_depend_on_the_order_of_the_texts(spark):
     assert np.allclose([first[k] for k, _ in rows], [second[k] for k, _ in rows], rtol=1e-3)
 
 
+def test_training_counts_one_start_for_each_text_and_every_move(spark):
+    texts = spark.createDataFrame([("first " + "next " * 999,)], "text string")
+    nothing = hidden_markov.Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    usual = np.full(hidden_markov.CLASSES, 1 / hidden_markov.CLASSES)
+    model = hidden_markov.Model(np.full(2, 0.5), np.full((2, 2), 0.5), np.stack([usual, usual]))
+    row = hidden_markov.class_sequences(texts, nothing).first()
+    found = hidden_markov._expected(np.frombuffer(row.kinds, np.int16), np.frombuffer(row.active, np.int32), model, usual)
+    assert np.isclose(found[1:3].sum(), 1) and np.isclose(found[3:7].sum(), 1000)
+
+
 def test_forward_recursion_sums_over_all_paths():
     random_values = np.random.default_rng(1)
     start, move, emit = (random_values.dirichlet(np.ones(n), size) for n, size in ((2, None), (2, 2), (3, 2)))
