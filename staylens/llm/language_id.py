@@ -33,9 +33,12 @@ LEAST_PHRASE = 2.5
 def references(labelled: DataFrame) -> dict[str, str]:
     """Per language some of the labelled texts, of at most REFERENCE_CHARS characters together."""
     short = labelled.filter("lang is not null and text is not null").filter(F.length("text") <= REFERENCE_CHARS // 4)
-    some = top_k_per_group(short, ["lang"], [F.xxhash64("text"), F.col("text")], REFERENCE_TEXTS)
+    short = short.select("lang", "text", F.xxhash64("text").alias("hash"))
+    # copies count once; only hashes are dealt out for that, not texts
+    least = top_k_per_group(short.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], REFERENCE_TEXTS)
+    some = short.join(F.broadcast(least), ["lang", "hash"]).select("lang", "text", "rank").distinct()
     out: dict[str, str] = {}
-    for lang, text, _ in some.select("lang", "text", "rank").orderBy("lang", "rank").toLocalIterator():
+    for lang, text, _ in some.orderBy("lang", "rank", "text").toLocalIterator():
         if text not in out.get(lang, "") and len(out.get(lang, "")) + len(text) < REFERENCE_CHARS:
             out[lang] = out.get(lang, "") + " " + text
     return out

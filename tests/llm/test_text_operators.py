@@ -98,6 +98,13 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_copies_take_no_place_among_the_reference_texts(spark):
+    texts = [f"text {chr(97 + k)}" for k in range(20)]
+    rows = [("en", t) for t in texts for _ in range(language_id.REFERENCE_TEXTS)]
+    found = language_id.references(spark.createDataFrame(rows, "lang string, text string"))
+    assert all(t in found["en"] for t in texts)
+
+
 def test_scores_are_probabilities_and_beat_single_words(spark):
     texts = _sentences(60, "red green blue one two".split(), 5) + _sentences(60, "rot grün blau eins zwei".split(), 6)
     docs = _docs(spark, texts + ODD)
