@@ -47,6 +47,14 @@ def test_groups_in_several_blocks_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(list(enumerate(texts)))
 
 
+def test_a_copy_without_an_id_takes_no_links_from_its_twins(spark):
+    words = [f"w{k}" for k in range(60)]
+    text, near = " ".join(words), " ".join(words[:-1])
+    docs = spark.createDataFrame([(None, text), (1, text), (2, near)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {None: None, 1: 1, 2: 1}
+
+
 def test_benchmark_items_are_found_with_edits_and_only_those(spark):
     item = "Where does the river that crosses the old town of Lindau reach the northern sea, and who mapped it first?"
     changed = item.replace("river", "rivers").replace("mapped", "maped").upper()
