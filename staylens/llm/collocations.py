@@ -36,9 +36,9 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 UNKNOWN = "und"
 #: Leaves of one part (about 40 bytes of memory each), and places sampled for each part.
-PART_LEAVES, SAMPLED = 4_000_000, 16
+PART_LEAVES, SAMPLED = 2_000_000, 16
 #: Bytes of text whose leaves are counted together before they are sent.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 8 << 20
 BREAK = np.zeros(256, bool)
 BREAK[list(b".,;:!?\n\v\f\r")] = True
 SPACE = BREAK.copy()

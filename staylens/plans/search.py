@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.buckets import bucket_range
 from staylens.operators.relational import top_k
+from staylens.operators.search_index import SearchIndex, build_index, open_index
 from staylens.operators.skew import frequent_keys, salted_join
 from staylens.operators.text_index import (
     analyze,
@@ -25,7 +26,7 @@ from staylens.operators.text_index import (
     write_postings,
 )
 from staylens.plans.collections import read_current_rooms, read_current_stays
-from staylens.session import materialize, new_run_folder
+from staylens.session import materialize, new_run_folder, work_root
 from staylens.sources.tables import read_table
 
 DEFAULT_ROOM_QUERY = "люкс"
@@ -41,37 +42,41 @@ def description_terms(rooms: DataFrame) -> DataFrame:
     return analyze(rooms, "doc_id", "description")
 
 
-def search_rooms(rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY) -> DataFrame:
+def matching(docs: DataFrame, field: str, query: str, index: SearchIndex | None = None) -> DataFrame:
+    """(doc_id, matched): documents whose ``field`` shares an analysed term with ``query``, and how many terms.
+
+    With an ``index`` of the field only the query is analysed, and its terms are looked up.
+    """
+    if index is not None:
+        return index.search(query).withColumnRenamed("key", "doc_id")
+    return match_terms(analyze(docs, "doc_id", field), query_terms(docs.sparkSession, query), "doc_id")
+
+
+def search_rooms(rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY, index: SearchIndex | None = None) -> DataFrame:
     """Rooms sharing at least one analysed term with ``query``: (doc_id, day_price, matched)."""
-    terms = query_terms(rooms.sparkSession, query)
-    analysed = analyze(rooms, "doc_id", "description", carry=["day_price"])
-    return match_terms(analysed, terms, "doc_id", carry=["day_price"]).select("doc_id", "day_price", "matched")
+    hits = matching(rooms, "description", query, index)
+    return rooms.select("doc_id", "day_price").join(hits, "doc_id").select("doc_id", "day_price", "matched")
 
 
-def count_matching_rooms(rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY) -> DataFrame:
+def count_matching_rooms(rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY, index: SearchIndex | None = None) -> DataFrame:
     """One row: the number of rooms whose description matches ``query``."""
-    terms = query_terms(rooms.sparkSession, query)
-    hits = match_terms(description_terms(rooms), terms, "doc_id")
-    return hits.agg(F.count(F.lit(1)).cast("bigint").alias("total_lux_rooms"))
+    return matching(rooms, "description", query, index).agg(F.count(F.lit(1)).cast("bigint").alias("total_lux_rooms"))
 
 
-def search_stays_by_service(stays: DataFrame, query: str = DEFAULT_SERVICE_QUERY) -> DataFrame:
+def search_stays_by_service(stays: DataFrame, query: str = DEFAULT_SERVICE_QUERY, index: SearchIndex | None = None) -> DataFrame:
     """One row: current stays whose booked services match ``query`` after analysis."""
-    text = stays.select("doc_id", F.array_join("services", " ").alias("services_text"))
-    terms = query_terms(stays.sparkSession, query)
-    hits = match_terms(analyze(text, "doc_id", "services_text"), terms, "doc_id")
-    return hits.agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
+    text = stays.select("doc_id", F.array_join("services", " ").alias("services"))
+    return matching(text, "services", query, index).agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
 
 
 def matching_room_arrivals_by_year(stays: DataFrame, rooms: DataFrame, query: str = DEFAULT_ROOM_QUERY,
-                                   hot: DataFrame | None = None) -> DataFrame:
+                                   hot: DataFrame | None = None, index: SearchIndex | None = None) -> DataFrame:
     """Stays and nights per arrival year in rooms matching ``query``, empty years between as 0.
 
     ``hot`` lists rooms holding a large share of the stays, whose stays are matched over several tasks.
     """
-    terms = query_terms(rooms.sparkSession, query)
-    matching = match_terms(description_terms(rooms), terms, "doc_id").select(F.col("doc_id").alias("_rid"))
-    counted = salted_join(stays.filter(F.col("arriving_date").isNotNull()), matching, "room_id", "_rid",
+    hits = matching(rooms, "description", query, index).select(F.col("doc_id").alias("_rid"))
+    counted = salted_join(stays.filter(F.col("arriving_date").isNotNull()), hits, "room_id", "_rid",
                           "left_semi", hot, ["doc_id"])
     per_year = counted.groupBy(F.trunc("arriving_date", "year").alias("b")).agg(
         F.count(F.lit(1)).alias("stays"), F.coalesce(F.sum("staying_period"), F.lit(0)).alias("nights")
@@ -91,36 +96,47 @@ def top_description_terms(rooms: DataFrame, size: int = 20) -> DataFrame:
     return best.select(F.col("rank").cast("int"), "term", "df", "total")
 
 
-def card_term_sets(stays: DataFrame) -> DataFrame:
-    """(doc_id, term): distinct analysed terms of each card."""
-    return analyze(stays.filter(F.col("card").isNotNull()), "doc_id", "card").select("doc_id", "term").distinct()
+def similar_guests_by_text(stays: DataFrame, probe_id: int, k: int = 5, index: SearchIndex | None = None) -> DataFrame:
+    """The ``k`` other stays whose card term sets have the highest Jaccard similarity with the probe's.
+
+    The probe's card is analysed and its terms are looked up in the ``index`` of the cards (made for this search if none
+    is given), which also knows how many terms each card has.  An unknown probe, or one without a card, gives no rows.
+    """
+    spark = stays.sparkSession
+    card = stays.filter((F.col("doc_id") == F.lit(probe_id)) & F.col("card").isNotNull()).select("card").first()
+    if card is None:
+        return spark.createDataFrame([], "doc_id BIGINT, card STRING, score DOUBLE, rank INT")
+    index = index or build_index(field_texts(stays, "card"), new_run_folder(spark, "card-index"))
+    terms = [row.term for row in query_terms(spark, card[0]).collect()]
+    shared = index.postings(terms).groupBy("key").agg(F.count(F.lit(1)).alias("shared"))
+    others = index.entries().filter(F.col("digest").isNotNull() & (F.col("key") != F.lit(probe_id))).join(shared, "key", "left")
+    common = F.coalesce("shared", F.lit(0))
+    union = len(terms) + F.col("terms") - common
+    scored = others.select(F.col("key").alias("doc_id"), F.when(union > 0, common / union).otherwise(0.0).alias("score"))
+    best = materialize(top_k(scored, [F.col("score").desc(), F.col("doc_id").asc()], k))
+    found = stays.filter(F.col("doc_id").isin([row.doc_id for row in best.collect()])).select("doc_id", "card")
+    return found.join(best, "doc_id").select("doc_id", "card", "score", F.col("rank").cast("int")).orderBy("rank")
 
 
-def similar_guests_by_text(stays: DataFrame, probe_id: int, k: int = 5) -> DataFrame:
-    """The ``k`` other stays whose card term sets have the highest Jaccard similarity with the probe's.
+# ---- stored indexes -----------------------------------------------------------------------------
 
-    Only the probe's terms (one card's worth) are broadcast; every other stay is scored by a semi-join and
-    two per-stay counts, so no pair of stays is formed except with the probe.  An unknown probe gives no rows.
+
+def field_texts(docs: DataFrame, field: str) -> DataFrame:
+    """(key, text) of one text field; booked services are joined by spaces."""
+    text = F.array_join(field, " ") if field == "services" else F.col(field)
+    return docs.select(F.col("doc_id").alias("key"), text.alias("text"))
+
+
+def table_index(spark: SparkSession, root: str, field: str) -> SearchIndex:
+    """The index of one text field of the current rooms or stays, kept in the work folder.
+
+    It is built when first asked for and serves every later search, until the files of the table change.
     """
-    carded = stays.filter(F.col("card").isNotNull())
-    schema = "doc_id BIGINT, card STRING, score DOUBLE, rank INT"
-    if carded.filter(F.col("doc_id") == F.lit(probe_id)).limit(1).count() == 0:
-        return stays.sparkSession.createDataFrame([], schema)
-    sets = materialize(card_term_sets(carded))
-    probe_terms = sets.filter(F.col("doc_id") == F.lit(probe_id)).select("term")
-    probe_size = probe_terms.count()
-    sizes = sets.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_b"))
-    shared = sets.join(F.broadcast(probe_terms), "term", "left_semi").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("_s")
-    )
-    others = carded.filter(F.col("doc_id") != F.lit(probe_id)).select("doc_id", "card")
-    s_col = F.coalesce(F.col("_s"), F.lit(0))
-    union = F.lit(probe_size) + F.coalesce(F.col("_b"), F.lit(0)) - s_col
-    scored = others.join(sizes, "doc_id", "left").join(shared, "doc_id", "left").select(
-        "doc_id", "card", F.when(union > 0, s_col / union).otherwise(F.lit(0.0)).cast("double").alias("score")
-    )
-    best = top_k(scored, [F.col("score").desc(), F.col("doc_id").asc()], k)
-    return best.select("doc_id", "card", "score", F.col("rank").cast("int"))
+    table, read = ("room_docs", read_current_rooms) if field == "description" else ("stay_docs", read_current_stays)
+    files = read_table(spark, root, table).select(*[f"_metadata.file_{x}" for x in ("path", "size", "modification_time")]).distinct()
+    version = files.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    folder = f"{work_root(spark)}/search/{field}-{version}"
+    return open_index(spark, folder) or build_index(field_texts(read(spark, root, [field]), field), folder)
 
 
 # ---- jobs over stored tables ------------------------------------------------------------------
@@ -150,21 +166,22 @@ def run_build_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_search_rooms(spark: SparkSession, root: str) -> DataFrame:
-    return search_rooms(read_current_rooms(spark, root, ["description", "day_price"]))
+    return search_rooms(read_current_rooms(spark, root, ["day_price"]), index=table_index(spark, root, "description"))
 
 
 def run_count_matching_rooms(spark: SparkSession, root: str) -> DataFrame:
-    return count_matching_rooms(read_current_rooms(spark, root, ["description"]))
+    return count_matching_rooms(read_current_rooms(spark, root, []), index=table_index(spark, root, "description"))
 
 
 def run_search_stays_by_service(spark: SparkSession, root: str) -> DataFrame:
-    return search_stays_by_service(read_current_stays(spark, root, ["services"]))
+    return search_stays_by_service(read_current_stays(spark, root, ["services"]), index=table_index(spark, root, "services"))
 
 
 def run_matching_room_arrivals_by_year(spark: SparkSession, root: str) -> DataFrame:
     stays = read_current_stays(spark, root, ["arriving_date", "staying_period", "room_id"])
     hot = frequent_keys(read_table(spark, root, "stay_docs", ["room_id"]), "room_id")
-    return matching_room_arrivals_by_year(stays, read_current_rooms(spark, root, ["description"]), hot=hot)
+    index = table_index(spark, root, "description")
+    return matching_room_arrivals_by_year(stays, read_current_rooms(spark, root, []), hot=hot, index=index)
 
 
 def run_top_description_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -176,5 +193,4 @@ def run_similar_guests_by_text(spark: SparkSession, root: str, probe_id: int | N
     stays = read_current_stays(spark, root, ["card"])
     if probe_id is None:
         probe_id = stays.filter(F.col("card").isNotNull()).agg(F.min("doc_id")).first()[0]
-    return similar_guests_by_text(stays, probe_id, k)
-
+    return similar_guests_by_text(stays, probe_id, k, table_index(spark, root, "card"))

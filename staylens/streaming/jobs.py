@@ -113,13 +113,13 @@ def arrivals_report(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
 
 # ---- stays per existing room --------------------------------------------------------------------
 
-ROOM_STATE_SCHEMA = "doc_id BIGINT, description STRING, day_price INT, loaded_at TIMESTAMP"
-STAY_ROOM_SCHEMA = "doc_id BIGINT, room_id BIGINT, loaded_at TIMESTAMP"
+VERSION_SCHEMA = "kind STRING, doc_id BIGINT, room_id BIGINT, description STRING, day_price INT, loaded_at TIMESTAMP"
 VERSION_COLUMNS = ["kind", "doc_id", "room_id", "description", "day_price", "loaded_at"]
 
 
-def rooms_store(spark: SparkSession, out: str) -> VersionStore:
-    return VersionStore(spark, f"{out}/rooms", ["doc_id"], ["loaded_at"], _ddl(spark, ROOM_STATE_SCHEMA))
+def popularity_store(spark: SparkSession, out: str) -> VersionStore:
+    """Stays and rooms in one store, told apart by ``kind``, so a batch is computed and written once."""
+    return VersionStore(spark, f"{out}/versions", ["kind", "doc_id"], ["loaded_at"], _ddl(spark, VERSION_SCHEMA))
 
 
 def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out: str, checkpoint: str,
@@ -135,22 +135,20 @@ def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out
         "day_price", "loaded_at",
     )
     latest = latest_stream(stays.unionByName(rooms), ["kind", "doc_id"], ["loaded_at"], VERSION_COLUMNS)
-    stay_store = stays_store(spark, out, _ddl(spark, STAY_ROOM_SCHEMA))
-    room_store = rooms_store(spark, out)
+    store = popularity_store(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        stay_store.record(batch.filter(F.col("kind") == "stay"), batch_id)
-        room_store.record(batch.filter(F.col("kind") == "room"), batch_id)
-        batch.unpersist()
+        store.record(batch, batch_id)
 
     return _run(latest, handle, checkpoint, available_now)
 
 
 def room_popularity_report(spark: SparkSession, out: str) -> DataFrame:
     """Stays per existing room, ranked by stays then room id, from the maintained current versions."""
-    stays = stays_store(spark, out, _ddl(spark, STAY_ROOM_SCHEMA)).current()
-    return star.room_popularity(stays, rooms_store(spark, out).current())
+    current = popularity_store(spark, out).current()
+    stays = current.filter("kind = 'stay'").select("doc_id", "room_id", "loaded_at")
+    rooms = current.filter("kind = 'room'").select("doc_id", "description", "day_price", "loaded_at")
+    return star.room_popularity(stays, rooms)
 
 
 # ---- document files -----------------------------------------------------------------------------

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from staylens.operators.versions import latest_versions
-from staylens.plans import reports
+from staylens.plans import reports, star
 from staylens.streaming import jobs
 from staylens.streaming.state import VersionStore
 
@@ -38,6 +38,24 @@ def test_streams_match_batch_after_restart(spark, tmp_path):
     assert report == expected
 
 
+def test_room_popularity_streams_match_batch_after_restart(spark, tmp_path):
+    t = dt.datetime
+    stay_schema = spark.createDataFrame([], SCHEMA).schema
+    room_schema = spark.createDataFrame([], "doc_id BIGINT, description STRING, day_price INT, loaded_at TIMESTAMP").schema
+    turns = [[], [(10, "Люкс\nвид", 100, t(2024, 1, 1)), (20, "b", 5, t(2024, 1, 1))], [(10, "Люкс\nсад", 120, t(2024, 2, 1)), (12, None, None, t(2024, 1, 1))]]
+    stays, rooms = str(tmp_path / "stays"), str(tmp_path / "rooms")
+    for turn, (stay_rows, room_rows) in enumerate(zip(_rows(), turns)):  # the first stays come before any room
+        spark.createDataFrame(stay_rows, stay_schema).coalesce(1).write.mode("append").parquet(stays)
+        spark.createDataFrame(room_rows, room_schema).coalesce(1).write.mode("append").parquet(rooms)
+        if turn != 1:
+            jobs.room_popularity(spark, stays, rooms, str(tmp_path / "out"), str(tmp_path / "ck"), stay_schema, room_schema, max_files=1)
+    every_stay = spark.createDataFrame([r for rows in _rows() for r in rows], stay_schema)
+    every_room = spark.createDataFrame([r for rows in turns for r in rows], room_schema)
+    batch = star.room_popularity(latest_versions(every_stay, "doc_id", "loaded_at"), latest_versions(every_room, "doc_id", "loaded_at"))
+    got = sorted(tuple(r) for r in jobs.room_popularity_report(spark, str(tmp_path / "out")).collect())
+    assert got == sorted(tuple(r) for r in batch.collect()) and got
+
+
 def test_version_store_snapshots_and_replays(spark, tmp_path):
     schema = spark.createDataFrame([], "doc_id BIGINT, v STRING, loaded_at TIMESTAMP").schema
     store = VersionStore(spark, str(tmp_path / "s"), ["doc_id"], ["loaded_at"], schema, compact_every=2)
