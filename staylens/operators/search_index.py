@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from staylens.functions.text import RUSSIAN_STOP_WORDS
 from staylens.operators.text_index import analyze, query_terms, term_frequencies
 from staylens.session import materialize
+from staylens.sources.manifest import newest_parts, save_parts
 
 MOST_SEGMENTS = 8
 #: Row groups are small, since a search wants few of their rows.
@@ -89,8 +90,7 @@ class SearchIndex:
 
     def save(self, folder: str) -> SearchIndex:
         """List the segments in ``folder`` as its newest index."""
-        listed = self.spark.createDataFrame([(k, path) for k, path in enumerate(self.segments)], "position INT, path STRING")
-        listed.coalesce(1).withColumn("saved", F.current_timestamp()).write.mode("append").parquet(f"{folder.rstrip('/')}/indexes")
+        save_parts(self.spark, folder, list(enumerate(self.segments)))
         return self
 
 
@@ -118,11 +118,5 @@ def build_index(texts: DataFrame, folder: str) -> SearchIndex:
 
 def open_index(spark: SparkSession, folder: str) -> SearchIndex | None:
     """The newest index saved in ``folder``, or None."""
-    try:
-        saved = spark.read.parquet(f"{folder.rstrip('/')}/indexes")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    newest = saved.groupBy("saved").agg(F.array_sort(F.collect_list(F.struct("position", "path"))).alias("s")).orderBy(F.desc("saved")).first()
-    return SearchIndex(spark, [s.path for s in newest.s]) if newest else None
+    parts = newest_parts(spark, folder)
+    return SearchIndex(spark, [path for _, path in parts]) if parts else None

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.search_index import SearchIndex, write_segment
-from staylens.plans.ingest import accepted_documents, check_envelopes, latest_documents
+from staylens.plans.ingest import accepted_documents, check_files, latest_documents
 from staylens.plans.search import field_texts, table_index
 from staylens.session import materialize, new_run_folder
-from staylens.sources.documents import envelopes, parse_files
 from staylens.sources.tables import read_table
 
 INDEXED_FIELDS = {"description": "room", "card": "clients", "services": "clients"}
@@ -42,7 +41,7 @@ def update_search_index(indexes: dict[str, SearchIndex], files: DataFrame, out:
 
     Returns the new indexes and the change per ``collection``, ``field`` and ``term``.
     """
-    docs = materialize(latest_documents(accepted_documents(check_envelopes(envelopes(parse_files(files))))))
+    docs = materialize(latest_documents(accepted_documents(check_files(files))))
     newer, reports = {}, []
     for field, index in indexes.items():
         name = INDEXED_FIELDS[field]

@@ -27,7 +27,7 @@ from staylens.operators.text_index import (
 )
 from staylens.plans.collections import read_current_rooms, read_current_stays
 from staylens.session import materialize, new_run_folder, work_root
-from staylens.sources.tables import read_table
+from staylens.sources.tables import read_table, table_version
 
 DEFAULT_ROOM_QUERY = "люкс"
 DEFAULT_SERVICE_QUERY = "spa"
@@ -133,9 +133,7 @@ def table_index(spark: SparkSession, root: str, field: str) -> SearchIndex:
     It is built when first asked for and serves every later search, until the files of the table change.
     """
     table, read = ("room_docs", read_current_rooms) if field == "description" else ("stay_docs", read_current_stays)
-    files = read_table(spark, root, table).select(*[f"_metadata.file_{x}" for x in ("path", "size", "modification_time")]).distinct()
-    version = files.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
-    folder = f"{work_root(spark)}/search/{field}-{version}"
+    folder = f"{work_root(spark)}/search/{field}-{table_version(spark, root, table)}"
     return open_index(spark, folder) or build_index(field_texts(read(spark, root, [field]), field), folder)
 
 

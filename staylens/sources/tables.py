@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STAY_COLUMNS = [
     "doc_id", "client_id", "card", "arriving_date", "staying_period", "services", "room_id", "loaded_at",
@@ -21,6 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A short text that changes when the table's files do; only file names, sizes and times are read."""
+    files = read_table(spark, root, name).select(*[f"_metadata.file_{x}" for x in ("path", "size", "modification_time")]).distinct()
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0] or "0"
+
+
 def stay_docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stay_docs")
 

@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.plans import ingest, reports, star
-from staylens.sources.documents import envelopes, parse_files
 from staylens.streaming.state import VersionStore
 
 ARRIVAL_FIELDS = ["doc_id", "arriving_date", "room_id", "loaded_at"]
@@ -169,9 +168,8 @@ def ingest_documents(spark: SparkSession, source: str, out: str, checkpoint: str
     latest accepted document per (collection, id) and stores the changes (``out/documents``).
     """
     files = file_stream(spark, source, file_schema, max_files)
-    parsed = parse_files(files)
-    checked = ingest.check_envelopes(envelopes(parsed))
-    rejected = ingest.quarantine(parsed, checked)
+    checked = ingest.check_files(files)
+    rejected = ingest.quarantine(checked)
     docs = ingest.accepted_documents(checked).select(*DOCUMENT_STATE_COLUMNS)
     latest = latest_stream(docs, ["collection", "doc_id"], DOCUMENT_ORDER, DOCUMENT_STATE_COLUMNS)
     store = documents_store(spark, out, docs.schema)
