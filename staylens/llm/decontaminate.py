@@ -111,7 +111,7 @@ def align(items: list[np.ndarray], texts: list[np.ndarray], most: np.ndarray) ->
 def search(symbols: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[int, int, int, int, int]]:
     """(row, item, start, end, edits) of every item that consecutive rows contain."""
     size = np.array([len(s) for s in items.symbols])
-    edits = size // CHARS_PER_EDIT
+    edits = np.maximum(np.minimum(size // CHARS_PER_EDIT, size // Q - 1), 0)  # a q-gram must survive all edits
     least = np.maximum(size + 1 - Q * (edits + 1), 1)
     grams = _grams(symbols)
     place = np.flatnonzero(items.known[grams >> np.uint64(64 - FILTER_BITS)])
@@ -166,7 +166,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     """Every occurrence of a benchmark item in a document: ``id_col``, ``item_id``, ``start``, ``end``, ``edits``.
 
     ``start`` and ``end`` are character positions in the text.  At most one edit for every CHARS_PER_EDIT characters
-    of the item is allowed.  Null and empty texts, and items of fewer than Q letters and digits, match nothing.
+    of the item is allowed, and none in items of fewer than 2 Q.  Null and empty texts, and items of fewer than Q letters and digits, match nothing.
     Repeated documents and items are reported each.  The benchmark is read in blocks of bounded size, with one pass
     over the documents for each.
     """

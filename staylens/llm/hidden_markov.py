@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.llm.frequent import most_frequent
 from staylens.llm.words import hash_words_and_endings, row_ranges, text_buffer
 from staylens.session import materialize
 from staylens.sources.tables import read_table
@@ -248,7 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = docs.filter("not held_out").select("text")
     vocabulary = materialize(count_words(texts))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
+    top = most_frequent(vocabulary, LISTED_WORDS, "word").toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     end = np.array([END]).view(np.int64)[0]
     own = np.where(np.arange(len(top)) < OWN_CLASS, np.arange(1, len(top) + 1), -1)
     own[top["word"].to_numpy() == end] = 0

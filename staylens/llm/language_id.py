@@ -23,6 +23,12 @@ from staylens.sources.tables import read_table
 #: Labelled texts per language, and characters of them, that the automata hold.
 REFERENCE_TEXTS = 64
 REFERENCE_CHARS = 30_000
+#: The most characters taken from one of them.
+PASSAGE_CHARS = 7_500
+#: Tasks that share the hashes of one language.
+SPREAD = 64
+#: Letters with a symbol of their own, and symbols that rarer letters share by their code points.
+OWN_SYMBOLS, SHARED_SYMBOLS = 190, 60
 #: Characters parsed in one go; a longer text is parsed in pieces, which adds at most one phrase for each.
 PIECE = 512
 UNKNOWN = "und"
@@ -31,12 +37,18 @@ LEAST_PHRASE = 2.5
 
 
 def references(labelled: DataFrame) -> dict[str, str]:
-    """Per language some of the labelled texts, of at most REFERENCE_CHARS characters together."""
-    short = labelled.filter("lang is not null and text is not null").filter(F.length("text") <= REFERENCE_CHARS // 4)
-    short = short.select("lang", "text", F.xxhash64("text").alias("hash"))
-    # copies count once; only hashes are dealt out for that, not texts
-    least = top_k_per_group(short.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], REFERENCE_TEXTS)
-    some = short.join(F.broadcast(least), ["lang", "hash"]).select("lang", "text", "rank").distinct()
+    """Per language some of the labelled texts, of at most REFERENCE_CHARS characters together.
+
+    Texts are chosen by their hash, copies once.  Of a long one a passage somewhere inside is taken.
+    """
+    hashed = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # only hashes are dealt out, those of one language to several tasks first
+    spread = hashed.select("lang", "hash", F.pmod("hash", F.lit(SPREAD)).alias("part")).distinct()
+    least = top_k_per_group(spread, ["lang", "part"], [F.col("hash")], REFERENCE_TEXTS).drop("rank")
+    least = top_k_per_group(least, ["lang"], [F.col("hash")], REFERENCE_TEXTS).drop("part")
+    begin = F.expr(f"1 + pmod(hash, greatest(1, char_length(text) - {PASSAGE_CHARS} + 1))").cast("int")
+    passage = F.substring("text", begin, F.lit(PASSAGE_CHARS)).alias("text")
+    some = hashed.join(F.broadcast(least), ["lang", "hash"]).select("lang", passage, "rank").distinct()
     out: dict[str, str] = {}
     for lang, text, _ in some.orderBy("lang", "rank", "text").toLocalIterator():
         if text not in out.get(lang, "") and len(out.get(lang, "")) + len(text) < REFERENCE_CHARS:
@@ -80,17 +92,18 @@ def suffix_automaton(symbols: np.ndarray, width: int) -> np.ndarray:
 @lru_cache(2)
 def _automata(texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbol of each code point, all languages' tables below each other, and where each begins."""
-    letters = [chr(c) for c in np.unique(alphanumeric()[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]) if c and chr(c).isalpha()]
-    letters = letters[:250]
-    symbol = np.zeros(0x110000, np.uint8)
-    symbol[[c for c in np.flatnonzero(alphanumeric()) if chr(c).isalpha()]] = len(letters) + 1
     lower = alphanumeric()
+    letter, count = np.unique(lower[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)], return_counts=True)
+    letters = [c for c in letter[np.argsort(-count, kind="stable")].tolist() if c and chr(c).isalpha()][:OWN_SYMBOLS]
+    symbol = np.zeros(0x110000, np.uint8)
+    others = np.array([c for c in np.flatnonzero(lower) if chr(c).isalpha()])
+    symbol[others] = len(letters) + 1 + lower[others] % SHARED_SYMBOLS
     for k, x in enumerate(letters):
-        symbol[lower == ord(x)] = k + 1
+        symbol[lower == x] = k + 1
     tables = []
     for text in texts:
         data, offsets = text_buffer(pa.array([text]))
-        tables.append(suffix_automaton(fold(data, offsets, symbol)[0], len(letters) + 2))
+        tables.append(suffix_automaton(fold(data, offsets, symbol)[0], int(symbol.max()) + 1))
     begin = np.cumsum([0, *map(len, tables)])[:-1]
     return symbol, np.concatenate([np.where(t > 0, t + b, 0) for t, b in zip(tables, begin)]).ravel(), begin
 
@@ -118,7 +131,7 @@ def count_phrases(symbols: np.ndarray, bounds: np.ndarray, tables: np.ndarray, b
 
 
 def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Language of every text: ``id_col``, ``lang_pred``, ``score``, ``phrase_length``.
+    """Language of every text: ``id_col``, ``lang_pred``, ``score``, ``phrase_length``, ``phrases``.
 
     Learns from rows for which ``learn`` holds and whose text and language are not null; predictions use the text
     alone.  ``score`` is the share of phrases that the best language saves against the next (0 to 1; 1 if there is
@@ -136,7 +149,7 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
             data, offsets = text_buffer(batch.column(1))
             for first, last in row_ranges(offsets):
                 count = last - first
-                best, score, length = np.full(count, len(langs)), np.zeros(count), np.zeros(count)
+                best, score, length, fewest = np.full(count, len(langs)), np.zeros(count), np.zeros(count), np.zeros(count, np.int64)
                 if langs:
                     symbols, bounds, _ = fold(data, offsets[first:last + 1], symbol)
                     phrases = count_phrases(symbols, bounds, tables, begin, width)
@@ -146,12 +159,13 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
                     saved = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if len(langs) > 1 else np.ones(count)
                     best = np.where(some, phrases.argmin(1), len(langs))
                     score, length = np.where(some, saved, 0), np.where(some, np.diff(bounds) / np.maximum(ranked[:, 0], 1), 0)
+                    fewest = ranked[:, 0].astype(np.int64)
                 names = pa.array([*langs, UNKNOWN]).take(pa.array(best))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), names, pa.array(score), pa.array(length)],
-                                                 ["id", "lang_pred", "score", "phrase_length"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), names, pa.array(score), pa.array(length), pa.array(fewest)],
+                                                 ["id", "lang_pred", "score", "phrase_length", "phrases"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    judged = docs.select(id_col, text_col).mapInArrow(judge, f"id {kind}, lang_pred string, score double, phrase_length double")
+    judged = docs.select(id_col, text_col).mapInArrow(judge, f"id {kind}, lang_pred string, score double, phrase_length double, phrases long")
     return judged.withColumnRenamed("id", id_col)
 
 
@@ -166,7 +180,11 @@ def run_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without those whose text has no letters or is in none of the languages of the collection."""
+    """``docs`` without those whose text has no letters or is in none of the languages of the collection.
+
+    A text that occurs whole in a language's text is kept however short it is.  Rows without an id all stay.
+    """
     judged = identify(docs, F.lit(True))
-    out = judged.filter((F.col("lang_pred") == UNKNOWN) | (F.col("phrase_length") < LEAST_PHRASE)).select("doc_id")
+    foreign = (F.col("phrase_length") < LEAST_PHRASE) & (F.col("phrases") > 1)
+    out = judged.filter((F.col("lang_pred") == UNKNOWN) | foreign).select("doc_id")
     return docs.join(out, "doc_id", "left_anti").select(docs.columns)

@@ -1,8 +1,9 @@
 """Main text of web pages as the best-scoring run of a page.
 
 A page is read as one sequence of words and tags.  Words score positive and tags negative; how much depends on the
-tag, or for words on the block they stand in, and is learned from pages whose article is marked.  One linear scan
-finds the contiguous run with the highest sum, and the text blocks in it are the main text.
+tag, or for words on the block they stand in, and on whether an article mark surrounds them.  These weights are learned
+from pages whose article is marked.  One linear scan finds the contiguous run with the highest sum, and the text blocks
+in it are the main text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 SPACE = re.compile(r"\s+")
 #: Weights before anything is learned: a word, and a tag.
 WORD, TAG = 1.0, -1.0
+#: Key of the weight that an article mark adds to the words in it.
+MARK = "article mark"
 
 
 class Run:
@@ -57,12 +61,18 @@ class Run:
 
 def read_page(html: str) -> Iterator[Run]:
     """Tags and texts of a page in order, with the block each stands in; open elements end with their parent."""
-    opened: list[tuple[str, bool, bool]] = []
+    # open elements: name, place of the innermost block (itself included), aside, article
+    opened: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    count: Counter[str] = Counter()
     at = 0
 
     def state() -> tuple[str, bool, bool]:
-        block = next((name for name, _, _ in reversed(opened) if name not in INLINE), "")
-        return (block, *opened[-1][1:]) if opened else (block, False, False)
+        _, place, aside, article = opened[-1]
+        return opened[place][0], aside, article
+
+    def close_from(place: int) -> None:
+        while len(opened) > place:
+            count[opened.pop()[0]] -= 1
 
     for found in TOKEN.finditer(html):
         if found.start() > at:
@@ -72,19 +82,23 @@ def read_page(html: str) -> Iterator[Run]:
         if not name:
             continue
         if close:
-            place = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == name), None)
-            if place is not None:
-                del opened[place:]
+            if count[name]:
+                while opened[-1][0] != name:
+                    close_from(len(opened) - 1)
+                close_from(len(opened) - 1)
         else:
             block, aside, article = state()
-            if name in ("p", "li") and opened and name not in INLINE:
-                same = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] not in INLINE), None)
-                if same is not None and opened[same][0] == name:
-                    del opened[same:]
+            if name in ("p", "li") and block == name:
+                close_from(opened[-1][1])
+                aside, article = opened[-1][2:]
             names = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(rest)).lower())) if "=" in rest else set()
+            if article:
+                names.discard("header")  # the heading of the article
             own = name in ASIDE and not (name == "header" and article) or bool(names & ASIDE_NAMES) and name not in ("html", "body")
             if name not in VOID and not rest.endswith("/>"):
-                opened.append((name, aside or own, article or name in ARTICLE))
+                place = opened[-1][1] if name in INLINE else len(opened)
+                opened.append((name, place, aside or own, article or name in ARTICLE))
+                count[name] += 1
         yield Run(f"{close}{name}", "", *state())
     if at < len(html):
         yield Run("", html[at:], *state())
@@ -110,24 +124,33 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     some = pages.select("html").filter(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
     marked = some.filter(F.lower("html").rlike("<(article|main)[ >]"))
     counts = marked.mapInArrow(count, "kind string, inner long, outer long").groupBy("kind").agg(F.sum("inner"), F.sum("outer"))
-    common = counts.orderBy(F.desc(F.col("sum(inner)") + F.col("sum(outer)")), "kind").limit(1000)
-    out = {}
-    for kind, inner, outer in common.collect():
+    out, words = {}, np.zeros(2)
+    for kind, inner, outer in counts.collect():  # no more than the chosen pages hold
+        if not kind.startswith("<"):
+            words += inner, outer
         lean = math.log((inner + 5) / (outer + 5))
         out[kind] = min(-0.1, TAG + min(0.0, lean)) if kind.startswith("<") else max(-3.0, min(3.0, WORD + lean / 3))
+    # what the mark itself tells: the share of words inside among marked words is known, as all of them are
+    out[MARK] = math.log((words[0] + 5) / 5) if words[0] else 0.0
     return out
 
 
 def best_run(runs: list[Run], weights: dict[str, float]) -> tuple[int, int]:
-    """First and last + 1 of the contiguous runs with the highest sum of weights."""
+    """First and last + 1 of the contiguous runs with the highest sum of weights.
+
+    On a page with an article mark, words in it gain what words outside lose, and tags and asides in it cost little.
+    """
     best, span, total, begin = 0.0, (0, 0), 0.0, 0
+    mark = weights.get(MARK, 0.0) if any(run.article and not run.aside for run in runs) else 0.0
     for k, run in enumerate(runs):
         if total <= 0:
             total, begin = 0.0, k
+        within = mark > 0 and run.article
         if run.tag:
-            total += weights.get(_kind(run), TAG)
+            total += weights.get(_kind(run), TAG) / (1 + mark * within)
         else:
-            total += len(run.text.split()) * (-WORD if run.aside else weights.get(_kind(run), WORD))
+            weight = -WORD / (1 + mark * within) ** 2 if run.aside else weights.get(_kind(run), WORD) + (mark if within else -mark)
+            total += len(run.text.split()) * weight
         if total > best:
             best, span = total, (begin, k + 1)
     return span
@@ -137,13 +160,8 @@ def extract(html: str, weights: dict[str, float]) -> str:
     """Main text of one page, one line for each block."""
     runs = list(read_page(html))
     first, last = best_run(runs, weights)
-    # an article that the best run lies in or reaches belongs to it whole
-    if any(run.article and not run.aside for run in runs[first:last]):
-        chosen = [run if run.article else Run(run.tag or "div", "", "", True, False) for run in runs]
-    else:
-        chosen = runs[first:last]
     blocks, line = [], []
-    for run in chosen:
+    for run in runs[first:last]:
         if run.tag:
             if run.tag == "br":
                 line.append(" ")

@@ -36,6 +36,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 HELD_WORDS = 400_000
+#: Control token of the vocabulary; its id follows the last rank.
+CONTROL = "<|endoftext|>"
 
 
 class Tokenizer:
@@ -47,9 +49,12 @@ class Tokenizer:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.control = np.array([len(ranks)], "<u4").tobytes()
         self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if CONTROL in text:
+            return self.control.join(map(self.encode, text.split(CONTROL)))
         if not text.isascii() and OTHER_SPACE.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         words = WORD.findall(text)

@@ -1,5 +1,7 @@
 """Pages, URLs, conversations and vectors; all rows are made up for these tests."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def test_main_text_leaves_everything_else_out(spark):
     assert main_text.extract_main_text(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_title_in_the_header_of_an_article_and_unclosed_tags(spark):
+    header = PAGE.replace("<h1>", '<header class="entry-header"><h1>').replace("</h1>", "</h1></header>")
+    table = spark.createDataFrame([(1, header % ("<article>", "</article>")), (2, PAGE % ("<div>", "</div>"))], "page_id long, html string")
+    assert {r.text for r in main_text.extract_main_text(table, table).collect()} == {TEXT}
+    begun = time.monotonic()
+    assert main_text.extract("<p>" + "<b>word " * 100_000 + "</i>" * 100_000, {}).count("word")
+    assert time.monotonic() - begun < 20
+
+
 def test_url_models_tell_classes_apart(spark):
     places = [a + b for a in "lindau bregenz konstanz meersburg".split() for b in "abcdefghijklmnopqrst"]
     good = [f"https://news.example/articles/{x}-house" for x in places]

@@ -5,11 +5,16 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from plain_links import classes
 from pyspark.sql import functions as F
 
 from staylens.llm import decontaminate, hidden_markov, jaccard_join, language_id, packing, quality
+from staylens.llm.frequent import most_frequent
+from staylens.llm.symbols import alphanumeric, fold
+from staylens.llm.words import text_buffer
+from staylens.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = ["", None, " \n\t", "a", "A", "a b c d e f", "word " * 3000, "x" * 70_000, "\x1f é", "a b c d e f"]
@@ -163,7 +168,6 @@ def test_packed_pieces_give_every_document_back(spark):
     texts = _sentences(300, "to be or not , 'tis it's 123 über \n\n  two".split(" "), 7) + ODD + ["ab  cd\n\n\n ef  ", "nb  sp   x", "<|endoftext|>"]
     rows = packing.pack_documents(_docs(spark, texts), packing.default_tokenizer(), window=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for key, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == key), key=lambda r: r.start)
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
@@ -194,3 +198,75 @@ def test_quality_learns_from_texts_and_sites(spark):
     lambda d: packing.pack_documents(d, packing.default_tokenizer()), lambda d: quality.judge(d, d.select("text", F.lit(True).alias("good")))])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(_docs(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_benchmark_items_of_every_length_are_found_with_their_edits():
+    """Every edit that an item's length allows is found wherever it falls."""
+    rng = np.random.default_rng(4)
+    for size in range(decontaminate.Q, 40):
+        allowed = max(min(size // decontaminate.CHARS_PER_EDIT, size // decontaminate.Q - 1), 0)
+        for _ in range(20):
+            item = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), size))
+            changed = list(item)
+            for at in rng.choice(size, allowed, replace=False):
+                changed[at] = "7"
+            text = "1234567890 " + "".join(changed) + " 0987654321"
+            data, offsets = text_buffer(pa.array([text]))
+            symbols, bounds, _ = fold(data, offsets, alphanumeric())
+            assert decontaminate.search(symbols, bounds, decontaminate.index_items([item])), (item, text)
+
+
+def test_languages_with_only_long_texts_and_rare_letters(spark):
+    # made-up texts: words drawn from two ranges of Chinese and Korean letters, each text longer than a passage
+    rng = np.random.default_rng(6)
+    rows = []
+    for lang, first in (("zh", 0x4E00), ("ko", 0xAC00)):
+        words = ["".join(chr(first + c) for c in rng.integers(0, 900, 2)) for _ in range(1500)]
+        rows += [(len(rows) + k, " ".join(rng.choice(words, 4000)), lang, "s", 0) for k in range(8)]
+        rows += [(len(rows) + k, " ".join(rng.choice(words, 12)), lang, "s", 0) for k in range(8)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, F.length("text") > 7500).collect()}
+    assert found == {r[0]: r[2] for r in rows}
+
+
+def test_phrases_are_counted_like_by_a_plain_parser():
+    reference, texts = "abracadabra bananas and cabs", ["abra and bananas", "zebra", "", "abracadabra bananas", "cab " * 400]
+    data, offsets = text_buffer(pa.array([reference, *texts]))
+    letters = np.where(alphanumeric() > 0, alphanumeric() % 97 + 2, 0)
+    symbols, bounds, _ = fold(data, offsets, letters)
+    rows = ["".join(map(chr, symbols[a:b])) for a, b in zip(bounds, bounds[1:])]
+    table = language_id.suffix_automaton(symbols[:bounds[1]], int(letters.max()) + 1)
+    got = language_id.count_phrases(symbols[bounds[1]:], bounds[1:] - bounds[1], table.ravel(), np.array([0]), table.shape[1])[:, 0]
+    want = []
+    for text in rows[1:]:
+        phrases = 0
+        for begin in range(0, len(text), language_id.PIECE):
+            piece, at = text[begin:begin + language_id.PIECE], 0
+            while at < len(piece):
+                size = next((n for n in range(len(piece) - at, 0, -1) if piece[at:at + n] in rows[0]), 1)
+                at, phrases = at + size, phrases + 1
+        want.append(phrases)
+    assert got.tolist() == want
+
+
+def test_short_known_texts_stay(spark):
+    texts = _sentences(80, "the old house of a friend stands no more than it is".split(), 9)
+    docs = _docs(spark, [*texts, "of", "no", "Q7x", "??"])
+    kept = {r.doc_id for r in language_id.keep_known_languages(spark, docs, "").collect()}
+    assert kept >= set(range(82)) and 83 not in kept
+
+
+def test_counts_within_the_bound(spark):
+    counts = spark.createDataFrame([(k, 1 + 1000 // (k + 1)) for k in range(5000)], "word LONG, n LONG")
+    counts = materialize(counts)
+    found = {r.word for r in most_frequent(counts, 600, "word").collect()}
+    assert 500 < len(found) < 720 and found >= set(range(300))
+    assert most_frequent(counts, 5000, "word").count() == 5000
+    assert most_frequent(counts.limit(0), 5, "word").count() == 0
+
+
+def test_one_row_stays_of_a_repeated_id(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text, "en", "s", 0), (1, text, "en", "s", 0), (2, text, "en", "s", 0), (3, "other words", "en", "s", 0), (None, text, "en", "s", 0), (None, None, "en", "s", 0)]
+    kept = jaccard_join.keep_one_per_class(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None", "None"]
