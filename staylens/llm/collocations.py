@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.words import text_buffer
+from staylens.llm.words import row_ranges, text_buffer
 from staylens.operators.ranking import top_k_per_group
 from staylens.session import materialize
 from staylens.sources.tables import read_table
@@ -36,9 +36,9 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 UNKNOWN = "und"
 #: Leaves of one part (about 40 bytes of memory each), and places sampled for each part.
-PART_LEAVES, SAMPLED = 2_000_000, 16
+PART_LEAVES, SAMPLED = 1_000_000, 16
 #: Bytes of text whose leaves are counted together before they are sent.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 BREAK = np.zeros(256, bool)
 BREAK[list(b".,;:!?\n\v\f\r")] = True
 SPACE = BREAK.copy()
@@ -68,7 +68,7 @@ def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, n
 
 def _beginnings(word: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """DEPTH x places: the number of each following word, from 1; 0 after the end of a piece."""
-    out = np.zeros((DEPTH, len(word)), np.int64)
+    out = np.zeros((DEPTH, len(word)), np.int32)
     out[0] = word + 1
     within = np.ones(len(word), bool)
     for d in range(1, min(DEPTH, len(word))):
@@ -89,7 +89,7 @@ def _keys(words: list[bytes], leaves: np.ndarray, lang: str) -> np.ndarray:
 
 def _distinct(leaves: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct columns of ``leaves`` and how often each occurs; pairs of words are numbered first, then pairs of pairs."""
-    pairs = leaves[::2] * (words + 1) + leaves[1::2]
+    pairs = leaves[::2].astype(np.int64) * (words + 1) + leaves[1::2]
     found, number = np.unique(pairs, return_inverse=True)
     number = number.reshape(pairs.shape)
     _, first, count = np.unique(number[0] * len(found) + number[1], return_index=True, return_counts=True)
@@ -154,15 +154,18 @@ def _leaves_by_part(bounds):
             size.pop(lang)
             for row in send(lang, held.pop(lang)):
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, (_, t) in zip(row, kinds)], [n for n, _ in kinds])
+            pa.default_memory_pool().release_unused()
 
         for batch in batches:
-            langs = batch.column(0)
-            for lang in langs.unique().to_pylist():
-                texts = batch.column(1).filter(pc.equal(langs, lang))
-                held.setdefault(lang, []).append(texts)
-                size[lang] = size.get(lang, 0) + texts.nbytes
-            if sum(size.values()) > CHUNK_BYTES:  # the largest language goes first
-                yield from rows(max(size, key=size.get))
+            offsets = text_buffer(batch.column(1))[1]
+            for first, last in row_ranges(offsets):  # a batch may be larger than a chunk
+                langs, texts = (c.slice(first, last - first) for c in batch.columns)
+                for lang in langs.unique().to_pylist():
+                    own = texts.filter(pc.equal(langs, lang))
+                    held.setdefault(lang, []).append(own)
+                    size[lang] = size.get(lang, 0) + own.nbytes
+                if sum(size.values()) > CHUNK_BYTES:  # the largest language goes first
+                    yield from rows(max(size, key=size.get))
         for lang in list(held):
             yield from rows(lang)
 
@@ -176,10 +179,10 @@ def _count_part(bounds, least: int):
         lang, part = key[0].as_py(), key[1].as_py()
         number: dict[bytes, int] = {}
         leaves, counts = [], []
-        for words, packed, count in zip(*(table[c].to_pylist() for c in ("words", "leaves", "counts"))):
-            own = np.array([0, *(number.setdefault(w, len(number) + 1) for w in words.split(b" "))], np.int32)
-            leaves.append(own[np.frombuffer(packed, np.int32).reshape(DEPTH, -1)])
-            counts.append(np.frombuffer(count, np.int64))
+        for words, packed, count in zip(table["words"], table["leaves"], table["counts"]):
+            own = np.array([0, *(number.setdefault(w, len(number) + 1) for w in words.as_py().split(b" "))], np.int32)
+            leaves.append(own[np.frombuffer(packed.as_buffer(), np.int32).reshape(DEPTH, -1)])
+            counts.append(np.frombuffer(count.as_buffer(), np.int64))
         leaf, count = np.concatenate(leaves, 1), np.concatenate(counts)
         order = np.lexsort(leaf[::-1])
         leaf, count = leaf[:, order], count[order]
