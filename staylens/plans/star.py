@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.scalar import flatten_newlines, stay_cost, stringify_array
@@ -62,6 +62,25 @@ def room_dimension(rooms: DataFrame) -> DataFrame:
     )
 
 
+def room_history(versions: DataFrame) -> DataFrame:
+    """Room dimension with history: one row per period in which a room kept its description and price.
+
+    ``versions`` are all stored versions of the rooms.  Periods of a room are numbered from 1 and follow each other
+    without gaps; the current one has no ``valid_to``.  Nulls are kept.  Versions stored at the same time are ordered
+    by their values, as for the current rooms.
+    """
+    room = Window.partitionBy("doc_id").orderBy("loaded_at", *ROOM_DIM_FIELDS)
+    kept = F.lit(True)
+    for name in ROOM_DIM_FIELDS:
+        kept = kept & F.col(name).eqNullSafe(F.lag(name).over(room))
+    distinct = versions.select("doc_id", *ROOM_DIM_FIELDS, "loaded_at").distinct()
+    starts = distinct.withColumn("_same", kept & (F.row_number().over(room) > 1)).filter("not _same")
+    return starts.select(
+        F.col("doc_id").alias("Id"), F.row_number().over(room).alias("version"), flatten_newlines("description").alias("Description"),
+        F.col("day_price").alias("Day_price"), F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(room).alias("valid_to"),
+    )
+
+
 def client_dimension(stays: DataFrame) -> DataFrame:
     """(stay_id, Id = guest, one-line Card) per current stay; a returning guest appears once per stay."""
     return stays.filter(_all_present(["client_id", "card"])).select(
@@ -284,6 +303,10 @@ def run_room_dimension(spark: SparkSession, root: str) -> DataFrame:
     return room_dimension(rooms)
 
 
+def run_room_history(spark: SparkSession, root: str) -> DataFrame:
+    return room_history(read_table(spark, root, "room_docs"))
+
+
 def run_client_dimension(spark: SparkSession, root: str) -> DataFrame:
     return client_dimension(read_current_stays(spark, root, ["client_id", "card"]))
 
@@ -381,6 +404,16 @@ SELECT doc_id AS Id, replace(description, chr(10), ' ') AS Description, day_pric
 FROM cr WHERE description IS NOT NULL AND day_price IS NOT NULL
 """
 
+ROOM_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT doc_id, description, day_price, loaded_at FROM room_docs),
+g AS (SELECT *, lag(doc_id) OVER w IS NULL OR description IS DISTINCT FROM lag(description) OVER w
+                OR day_price IS DISTINCT FROM lag(day_price) OVER w AS begins
+      FROM v WINDOW w AS (PARTITION BY doc_id ORDER BY loaded_at, description NULLS FIRST, day_price NULLS FIRST))
+SELECT doc_id AS Id, (row_number() OVER w)::INT AS version, replace(description, chr(10), ' ') AS Description,
+       day_price AS Day_price, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM g WHERE begins WINDOW w AS (PARTITION BY doc_id ORDER BY loaded_at, description NULLS FIRST, day_price NULLS FIRST)
+"""
+
 CLIENT_DIMENSION_SQL = f"""
 WITH {CURRENT_CTES}
 SELECT doc_id AS stay_id, client_id AS Id, replace(card, chr(10), ' ') AS Card
