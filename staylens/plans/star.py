@@ -94,13 +94,32 @@ def client_dimension_distinct(stays: DataFrame) -> DataFrame:
     return dim.groupBy("Id", "Card").agg(F.count(F.lit(1)).alias("stays"))
 
 
-def stay_fact(stays: DataFrame) -> DataFrame:
-    """Living fact: one row per current stay with every field present; services written as ``[a, b]``."""
-    return stays.filter(_all_present(FACT_FIELDS)).select(
+def _fact_columns() -> list[F.Column]:
+    return [
         F.col("doc_id").alias("Id"), F.col("client_id").alias("Client_id"), F.col("room_id").alias("Room_id"),
         F.col("arriving_date").alias("Arriving_date"), F.col("staying_period").alias("Staying_period"),
         stringify_array("services").alias("Services"),
-    )
+    ]
+
+
+def stay_fact(stays: DataFrame) -> DataFrame:
+    """Living fact: one row per current stay with every field present; services written as ``[a, b]``."""
+    return stays.filter(_all_present(FACT_FIELDS)).select(*_fact_columns())
+
+
+def write_stay_fact(stays: DataFrame, out: str) -> DataFrame:
+    """Store the fact rows under ``out`` and the nulls of all other stays as ``out/rejects``; returns the stored facts.
+
+    Both come from one pass over ``stays``: every stay is written once, apart by whether it is complete.  Cards are
+    checked but not stored.
+    """
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in FACT_FIELDS]))
+    rows = stays.select(*_fact_columns(), missing.alias("missing")).withColumn("complete", F.size("missing") == 0)
+    rows.write.partitionBy("complete").parquet(f"{out}/checked")
+    stored = stays.sparkSession.read.schema(rows.schema).parquet(f"{out}/checked")
+    rejects = stored.filter("not complete").select(F.lit("clients").alias("collection"), F.col("Id").alias("doc_id"), F.explode("missing").alias("field"))
+    rejects.write.parquet(f"{out}/rejects")
+    return stored.filter("complete").drop("missing", "complete")
 
 
 def room_popularity(stays: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -247,21 +266,41 @@ def write_star_schema(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     return {name: csv_io.write_csv(table, f"{out.rstrip('/')}/{name}") for name, table in tables.items()}
 
 
+def fingerprint(rows: DataFrame) -> tuple[int, int]:
+    """Number of rows and sum of their hashes: equal for equal rows in any order, computed without a shuffle of rows."""
+    values = [F.col(c) for c in rows.columns]
+    hashed = F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(38,0)")
+    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashed), F.lit(0))).first()
+    return count, int(total)
+
+
+def _match_rows(source: DataFrame, read: DataFrame) -> DataFrame:
+    """How many rows each side holds and how many have no partner on the other, matched one to one."""
+    both = source.withColumns({"_source": F.lit(1), "_read": F.lit(0)}).unionByName(read.withColumns({"_source": F.lit(0), "_read": F.lit(1)}))
+    rows = both.groupBy(*source.columns).agg(F.sum("_source").alias("s"), F.sum("_read").alias("r"))
+    totals = {"source_rows": F.col("s"), "read_rows": F.col("r"), "missing": F.greatest(F.col("s") - F.col("r"), F.lit(0)),
+              "extra": F.greatest(F.col("r") - F.col("s"), F.lit(0))}
+    return rows.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(c) for c, x in totals.items()])
+
+
 def compare_export(tables: dict[str, DataFrame], paths: dict[str, str]) -> DataFrame:
-    """Read the written tables back as text and match their rows one to one with the rows meant to be written.
+    """Read the written tables back as text and compare them with the rows meant to be written.
 
-    Returns ``table_name``, ``source_rows``, ``read_rows``, ``missing`` and ``extra``, one row per table.
+    Returns ``table_name``, ``source_rows``, ``read_rows``, ``missing`` and ``extra``, one row per table.  Tables with
+    equal fingerprints are sound; only for others are the rows matched one to one.
     """
     reports = []
     for name, table in tables.items():
-        source = table.select(*[F.col(c).cast("string") for c in table.columns], F.lit(1).alias("_source"), F.lit(0).alias("_read"))
-        ddl = ", ".join(f"{c} STRING" for c in table.columns)
-        read = csv_io.read_csv(table.sparkSession, paths[name], ddl).withColumns({"_source": F.lit(0), "_read": F.lit(1)})
-        rows = source.unionByName(read).groupBy(*table.columns).agg(F.sum("_source").alias("s"), F.sum("_read").alias("r"))
-        totals = {"source_rows": F.col("s"), "read_rows": F.col("r"), "missing": F.greatest(F.col("s") - F.col("r"), F.lit(0)),
-                  "extra": F.greatest(F.col("r") - F.col("s"), F.lit(0))}
-        reports.append(rows.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(c) for c, x in totals.items()])
-                       .select(F.lit(name).alias("table_name"), *totals))
+        source = table.select(*[F.col(c).cast("string") for c in table.columns])
+        read = csv_io.read_csv(table.sparkSession, paths[name], ", ".join(f"{c} STRING" for c in table.columns))
+        found = fingerprint(source)
+        if found == fingerprint(read):
+            size, none = F.lit(found[0]).cast("bigint"), F.lit(0).cast("bigint")
+            report = table.sparkSession.range(1).select(
+                size.alias("source_rows"), size.alias("read_rows"), none.alias("missing"), none.alias("extra"))
+        else:
+            report = _match_rows(source, read)
+        reports.append(report.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionAll, reports)
 
 
@@ -316,10 +355,8 @@ def run_client_dimension_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stay_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table; the stays left out are reported in a ``rejects`` table of the run's folder."""
-    stays = read_current_stays(spark, root)
-    stay_rejects(stays).write.parquet(f"{new_run_folder(spark, 'stay-fact')}/rejects")
-    return stay_fact(stays)
+    """The fact table as stored in the run's folder; the stays left out are reported in a ``rejects`` table beside it."""
+    return write_stay_fact(read_current_stays(spark, root), new_run_folder(spark, "stay-fact"))
 
 
 def run_star_schema_rejects(spark: SparkSession, root: str) -> DataFrame:
