@@ -1,11 +1,8 @@
-"""Approximate aggregates: sharded top terms with error bounds, and distinct counts.
+"""Approximate aggregates: mergeable sketches of frequent values, and distinct counts.
 
-``sharded_top_terms`` counts like a search engine spread over shards: the rows are split into ``shards``
-by a hash of a document key; each shard reports only its ``shard_size`` most frequent values per bucket,
-and the reports are summed.  A value missing from a shard's report may still occur there, at most as often
-as the smallest count that shard reported (when its report was full), so per value the undercount is at
-most the sum of those thresholds over the shards that did not report it, and per bucket at most the sum
-over all shards.  Only ``shard_size`` rows per (bucket, shard) reach the merge.
+A sketch of frequent values keeps at most ``tracked`` counters, however many different values it has seen, and sketches of
+smaller buckets merge into larger ones.  So months can be counted once, stored, and added up to years or quarters.  An
+estimate is never below the true count, and above it by at most ``ERROR_FACTOR / tracked`` of the rows counted.
 """
 
 from __future__ import annotations
@@ -15,52 +12,36 @@ from pyspark.sql import functions as F
 
 from staylens.operators.ranking import top_k_per_group
 
+TRACKED = 98_304
+ERROR_FACTOR = 2.625
 
-def sharded_top_terms(
-    df: DataFrame, bucket: str, field: str, doc_key: str, size: int = 10, shards: int = 8,
-    shard_size: int | None = None, tiebreak: Column | None = None,
-) -> DataFrame:
-    """Per bucket: kept values with approximate counts, per-value error and the bucket's error bound.
 
-    Columns: bucket, rank, <field>, room_count, error, doc_count_error_upper_bound.
-    """
-    return top_terms_from_shard_counts(shard_counts(df, bucket, field, doc_key, shards), bucket, field, size,
-                                       shard_size, tiebreak)
+def value_sketches(df: DataFrame, bucket: str, field: str, tracked: int = TRACKED) -> DataFrame:
+    """Per bucket: its rows (``doc_count``), those with a value (``value_count``) and the sketch of the values."""
+    return df.groupBy(bucket).agg(
+        F.count(F.lit(1)).alias("doc_count"), F.count(field).alias("value_count"),
+        F.expr(f"approx_top_k_accumulate(`{field}`, {tracked}) FILTER (WHERE `{field}` IS NOT NULL)").alias("sketch"),
+    )
 
 
-def shard_counts(df: DataFrame, bucket: str, field: str, doc_key: str, shards: int = 8) -> DataFrame:
-    """Rows per (bucket, shard, value), the shard being a hash of the document key; null values kept."""
-    keyed = df.withColumn("_shard", F.pmod(F.xxhash64(doc_key), F.lit(shards)))
-    return keyed.groupBy(bucket, "_shard", field).agg(F.count(F.lit(1)).alias("_n"))
+def merge_sketches(sketches: DataFrame, bucket: Column, tracked: int = TRACKED) -> DataFrame:
+    """The sketches of larger buckets, named by ``bucket``, as if their rows had been counted together."""
+    return sketches.groupBy(bucket.alias("bucket")).agg(
+        F.sum("doc_count").alias("doc_count"), F.sum("value_count").alias("value_count"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+    )
 
 
-def top_terms_from_shard_counts(
-    counts: DataFrame, bucket: str, field: str, size: int = 10, shard_size: int | None = None,
-    tiebreak: Column | None = None,
-) -> DataFrame:
-    """The merge step of ``sharded_top_terms`` over per-shard counts (bucket, _shard, value, _n)."""
-    shard_size = shard_size or int(size * 1.5 + 10)
-    tb = tiebreak if tiebreak is not None else F.col(field).cast("string")
-    per_shard = counts.filter(F.col(field).isNotNull())
-    reported = top_k_per_group(per_shard, [bucket, "_shard"], [F.col("_n").desc(), tb.asc()], shard_size, "_r")
-    thresholds = reported.groupBy(bucket, "_shard").agg(
-        F.when(F.count(F.lit(1)) >= shard_size, F.min("_n")).otherwise(F.lit(0)).alias("_t")
-    )
-    bound = thresholds.groupBy(bucket).agg(F.sum("_t").cast("bigint").alias("doc_count_error_upper_bound"))
-    merged = reported.groupBy(bucket, field).agg(
-        F.sum("_n").cast("bigint").alias("room_count"), F.collect_set("_shard").alias("_seen")
-    )
-    # Per value: thresholds of the shards that did not report it.
-    shard_t = thresholds.groupBy(bucket).agg(F.map_from_entries(F.collect_list(F.struct("_shard", "_t"))).alias("_tm"))
-    with_err = merged.join(shard_t, bucket, "inner").select(
-        bucket, field, "room_count",
-        F.aggregate(
-            F.map_entries("_tm"), F.lit(0).cast("bigint"),
-            lambda acc, e: acc + F.when(F.array_contains("_seen", e["key"]), F.lit(0)).otherwise(e["value"]).cast("bigint"),
-        ).alias("error"),
-    )
-    kept = top_k_per_group(with_err, [bucket], [F.col("room_count").desc(), tb.asc()], size)
-    return kept.join(bound, bucket, "inner")
+def top_sketched_values(sketches: DataFrame, field: str, size: int = 10, tracked: int = TRACKED) -> DataFrame:
+    """Per ``bucket`` the most frequent values: bucket, <field>, room_count, error, rank.
+
+    The true count lies between ``room_count`` and ``room_count + error``.  Values too rare to be told from noise, with at
+    most twice the error, may be missing.
+    """
+    error = F.floor(F.col("value_count") * F.lit(ERROR_FACTOR / tracked))
+    values = sketches.select("bucket", error.alias("error"), F.explode(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("v"))
+    counts = values.select("bucket", F.col("v.item").alias(field), F.greatest(F.col("v.count") - F.col("error"), F.lit(0)).alias("room_count"), "error")
+    return top_k_per_group(counts, ["bucket"], [F.desc("room_count"), F.col(field).cast("string").asc()], size)
 
 
 def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float = 0.01) -> DataFrame:

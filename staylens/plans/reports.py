@@ -21,8 +21,7 @@ from staylens.operators.buckets import (
     total_hits,
 )
 from staylens.functions.scalar import bucket_key
-from staylens.operators.ranking import top_k_per_group
-from staylens.operators.sketches import shard_counts
+from staylens.operators.sketches import TRACKED, merge_sketches, top_sketched_values, value_sketches
 from staylens.plans.collections import CURRENT_CTES, read_current_stays
 from staylens.session import materialize, new_run_folder
 from staylens.sources.results import write_result_json, read_result_json
@@ -113,35 +112,27 @@ def service_counts_per_year(stays: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_rooms_per_year(stays: DataFrame, size: int = 10, shards: int = 8) -> DataFrame:
-    """Yearly buckets with the top rooms counted per shard of stays, with error bounds, which are 0.
+def monthly_room_sketches(stays: DataFrame, tracked: int = TRACKED) -> DataFrame:
+    """Arrivals per calendar month with a sketch of their rooms, small enough to keep and to merge into longer periods."""
+    dated = stays.filter("arriving_date is not null").select(F.trunc("arriving_date", "month").alias("month"), "room_id")
+    return value_sketches(dated, "month", "room_id", tracked)
 
-    One pass over the stays gives counts per (year, shard, room); the exact yearly totals and the shard
-    reports are both derived from that small table.
+
+def approx_top_rooms_per_year(months: DataFrame, size: int = 10, tracked: int = TRACKED) -> DataFrame:
+    """Yearly arrivals with their most-booked rooms, merged from monthly sketches (see ``monthly_room_sketches``).
+
+    Yearly totals are exact.  A room has between ``room_count`` and ``room_count + error`` stays.
     """
-    dated = stays.filter(F.col("arriving_date").isNotNull()).select(
-        "doc_id", F.trunc("arriving_date", "year").alias("bucket"), "room_id"
-    )
-    counts = materialize(shard_counts(dated, "bucket", "room_id", "doc_id", shards))
-    per_bucket = counts.groupBy("bucket").agg(
-        F.sum("_n").cast("bigint").alias("doc_count"),
-        F.sum(F.when(F.col("room_id").isNotNull(), F.col("_n"))).alias("_total"),
-    )
-    years = bucket_range(per_bucket, "bucket", "year")
-    hist = years.join(F.broadcast(per_bucket), "bucket", "left").select(
-        "bucket", bucket_key("bucket").alias("key"), F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count"),
-        "_total",
-    )
-    # the shards' counts are complete, so their sums are exact and no bound is above 0
-    rooms = counts.filter(F.col("room_id").isNotNull()).groupBy("bucket", "room_id").agg(F.sum("_n").alias("room_count"))
-    order = [F.desc("room_count"), F.col("room_id").cast("string").asc()]
-    kept = top_k_per_group(rooms, ["bucket"], order, size).withColumn("error", F.lit(0))
-    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"), F.lit(0).alias("_b"))
-    out = hist.join(kept, "bucket", "left").join(kept_sum, "bucket", "left")
+    per_year = materialize(merge_sketches(months, F.trunc("month", "year"), tracked))
+    kept = materialize(top_sketched_values(per_year, "room_id", size, tracked))
+    kept_sum = kept.groupBy("bucket").agg(F.sum("room_count").alias("_kept"), F.max("error").alias("_bound"))
+    out = bucket_range(per_year, "bucket", "year").join(per_year.drop("sketch"), "bucket", "left") \
+        .join(kept, "bucket", "left").join(kept_sum, "bucket", "left")
+    whole = {name: F.coalesce(name, F.lit(0)).cast("bigint") for name in ("doc_count", "value_count", "_kept", "_bound")}
     return out.select(
-        "key", "doc_count", F.col("rank").cast("int"), "room_id", F.col("room_count").cast("bigint"),
-        F.col("error").cast("bigint"), F.coalesce("_b", F.lit(0)).cast("bigint").alias("doc_count_error_upper_bound"),
-        (F.coalesce("_total", F.lit(0)) - F.coalesce("_kept", F.lit(0))).cast("bigint").alias("sum_other_doc_count"),
+        bucket_key("bucket").alias("key"), whole["doc_count"].alias("doc_count"), F.col("rank").cast("int"), "room_id",
+        F.col("room_count").cast("bigint"), F.col("error").cast("bigint"), whole["_bound"].alias("doc_count_error_upper_bound"),
+        (whole["value_count"] - whole["_kept"]).alias("sum_other_doc_count"),
     )
 
 
@@ -208,7 +199,7 @@ def run_guest_visit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_top_rooms_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return approx_top_rooms_per_year(read_current_stays(spark, root, _DATE_ROOM))
+    return approx_top_rooms_per_year(monthly_room_sketches(read_current_stays(spark, root, _DATE_ROOM)))
 
 
 def run_approx_distinct_guests_per_year(spark: SparkSession, root: str) -> DataFrame:

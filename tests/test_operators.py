@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import buckets, ranking, versions
-from staylens.operators.sketches import approx_distinct, sharded_top_terms
+from staylens.operators.sketches import TRACKED, approx_distinct
 from staylens.plans import reports, star
 from staylens.plans.collections import read_current_stays
 from staylens.sources import csv as csv_io
@@ -98,14 +99,31 @@ def test_services_text_and_room_class(spark):
     assert classes == {1: "люкс", 2: "люкс", 3: None}
 
 
-def test_sharded_top_terms_error_bounds(spark, sf001):
-    stays = read_current_stays(spark, sf001, ["arriving_date", "room_id"]).filter("arriving_date is not null")
-    dated = stays.select("doc_id", F.trunc("arriving_date", "year").alias("bucket"), "room_id")
-    approx = sharded_top_terms(dated, "bucket", "room_id", "doc_id", size=10, shards=8, shard_size=3).collect()
-    exact = {(r[0], r[1]): r[2] for r in dated.filter("room_id is not null").groupBy("bucket", "room_id").count().collect()}
+@pytest.mark.parametrize("tracked", [1000, TRACKED])
+def test_stored_monthly_sketches_merge_into_years_within_the_error(spark, data_dir, tmp_path, tracked):
+    stays = read_current_stays(spark, os.path.join(data_dir, "sf0.1"), ["arriving_date", "room_id"]).filter("arriving_date is not null")
+    reports.monthly_room_sketches(stays, tracked).write.parquet(str(tmp_path / "months"))
+    approx = reports.approx_top_rooms_per_year(spark.read.parquet(str(tmp_path / "months")), 10, tracked).collect()
+    exact = {}
+    for r in stays.groupBy(F.year("arriving_date").alias("year"), "room_id").count().collect():
+        exact.setdefault(r.year, {})[r.room_id] = r["count"]
+    assert {r.key for r in approx} == {dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000 for y in exact}
     for r in approx:
-        true = exact[(r.bucket, r.room_id)]
-        assert 0 <= true - r.room_count <= r.error <= r.doc_count_error_upper_bound
+        rooms = dict(exact[dt.datetime.fromtimestamp(r.key / 1000, dt.timezone.utc).year])
+        assert r.doc_count == sum(rooms.values())
+        rooms.pop(None, None)
+        tenth = sorted(rooms.values())[-10]
+        assert 0 <= rooms[r.room_id] - r.room_count <= r.error <= r.doc_count_error_upper_bound
+        assert rooms[r.room_id] >= tenth - r.doc_count_error_upper_bound
+        assert r.sum_other_doc_count == sum(rooms.values()) - sum(k.room_count for k in approx if k.key == r.key)
+        assert (r.error == 0) == (tracked == TRACKED)
+
+
+def test_sketched_years_without_rooms(spark):
+    stays = spark.createDataFrame([(1, dt.date(2022, 5, 1), None), (2, dt.date(2024, 5, 1), 7), (3, None, 7)], "doc_id BIGINT, arriving_date DATE, room_id BIGINT")
+    got = [tuple(r)[1:] for r in reports.approx_top_rooms_per_year(reports.monthly_room_sketches(stays)).orderBy("key").collect()]
+    assert got == [(1, None, None, None, None, 0, 0), (0, None, None, None, None, 0, 0), (1, 1, 7, 1, 0, 0, 0)]
+    assert reports.approx_top_rooms_per_year(reports.monthly_room_sketches(stays.limit(0))).count() == 0
 
 
 def test_approx_distinct_within_five_percent(spark, data_dir):
