@@ -1,5 +1,6 @@
 """Pages, URLs, conversations and vectors; all rows are made up for these tests."""
 
+import hashlib
 import time
 
 import numpy as np
@@ -71,6 +72,18 @@ def test_texts_cannot_forge_turns(spark):
     assert turns == {1: [("assistant" if k % 2 else "user", t or "") for k, t in enumerate(attacks)], 2: [("", "x")]}
 
 
+def test_digests_cover_all_turns_and_exactly_what_assistants_said(spark):
+    rows = [(1, 0, "user", "q</s>"), (1, 1, "assistant", "é\\ <|end|>"), (1, 2, "user", None), (1, 3, "assistant", "😀\nb"), (2, 0, "system", "x")]
+    table = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat_format.conversation_digests(table).collect()}
+    for key in (1, 2):
+        turns = [(role, text or "") for k, _, role, text in rows if k == key]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert found[key][1:5] == (len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+        assert found[key].formatted_chars > len(said)
+
+
 def test_top_k_is_exact_with_ties_and_odd_vectors(spark):
     random_values = np.random.default_rng(3)
     vectors = {k: random_values.integers(-3, 4, 6) / 1024 for k in range(400)}
