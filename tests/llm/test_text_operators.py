@@ -52,6 +52,19 @@ def test_groups_in_several_blocks_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(list(enumerate(texts)))
 
 
+def test_a_group_that_arrives_in_several_batches_loses_no_link():
+    base = [f"w{k}" for k in range(60)]
+    texts = [" ".join(base), *[" ".join(base[:k] + ["x"] + base[k + 1:]) for k in range(0, 60, 10)]]
+    names = ["group", "part", "node", "side"]
+    schema = pa.schema([pa.field(name, pa.int64(), nullable=name != "part") for name in names] + [pa.field("text", pa.string())])
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(([1, 1 + k // 4], [1, 1], [k, k + 1], [0, 0], texts[k:k + 2]), schema)], schema=schema)
+        for k in range(0, 6, 2)  # the last row is a group of its own
+    ]
+    links = pa.Table.from_batches(jaccard_join._compare(5, 80)(iter(batches))).to_pylist()
+    assert {x for link in links for x in link.values()} == set(range(5)) and len(links) == 4
+
+
 def test_a_copy_without_an_id_takes_no_links_from_its_twins(spark):
     words = [f"w{k}" for k in range(60)]
     text, near = " ".join(words), " ".join(words[:-1])
