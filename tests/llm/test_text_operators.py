@@ -31,6 +31,18 @@ def _sentences(count, words, seed=1):
     return [" ".join(random.choice(words) for _ in range(random.randint(6, 60))) for _ in range(count)]
 
 
+def test_a_group_of_near_copies_is_linked_without_comparing_every_pair(monkeypatch):
+    count = 60
+    # set i holds 0..99 and one value of its own; the last set shares nothing
+    sets = [np.append(np.arange(100), 1000 + i) for i in range(count)] + [np.arange(5000, 5100)]
+    row = np.repeat(np.arange(count + 1), [len(s) for s in sets])
+    scanned, overlaps = [], jaccard_join._overlaps
+    monkeypatch.setattr(jaccard_join, "_overlaps", lambda *a: scanned.append(len(a[1])) or overlaps(*a))
+    links = jaccard_join._links_in_group(np.arange(count + 1), np.zeros(count + 1, int), row, np.concatenate(sets), 80)
+    assert sorted(b for _, b in links) == list(range(1, count))
+    assert sum(scanned) < 3 * len(row)
+
+
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     texts = _sentences(40, [f"w{k}" for k in range(300)])
     for text in texts[:25]:
