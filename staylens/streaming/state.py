@@ -4,9 +4,10 @@ A ``VersionStore`` records, per micro-batch, the new current versions of the doc
 (``<root>/changes/batch_id=<n>``, overwritten when the batch is replayed, so every batch takes effect once).
 The current collection is the latest version per key over the stored changes.
 
-Every ``compact_every`` batches the whole current collection is written once as a snapshot
-(``<root>/snapshots/upto=<n>``, listed in a small manifest); reads start from the newest snapshot and add
-only the change files after it, so reading does not slow down as batches accumulate.
+After ``compact_every`` batches, and then each time their number has doubled, the whole current collection is
+written as a snapshot (``<root>/snapshots/upto=<n>``, listed in a small manifest).  Reads start from the newest
+snapshot and add only the change files after it.  So a read covers at most about as many batches as the snapshot
+does, and all snapshots together cost no more than a few times the changes.
 """
 
 from __future__ import annotations
@@ -77,10 +78,17 @@ class VersionStore:
         latest = latest_versions(ordered, self.key, "_version", ["_version", *self.columns])
         return latest.select(*self.columns)
 
+    def _snapshot_due(self, batches: int) -> bool:
+        """Whether ``batches`` is ``compact_every`` times a power of two."""
+        if not self.compact_every or batches % self.compact_every:
+            return False
+        times = batches // self.compact_every
+        return times & (times - 1) == 0
+
     def record(self, new_versions: DataFrame, batch_id: int) -> None:
         """Store one batch's new current versions (replaying a batch rewrites the same files)."""
         new_versions.select(*self.columns).write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        if self._snapshot_due(batch_id + 1):
             snapshot = f"{self.root}/snapshots/upto={batch_id}"
             # Built without the snapshot being (re)written, so a replayed batch can overwrite it.
             self.current(before_batch=batch_id + 1, snapshot_before=batch_id).write.mode("overwrite").parquet(snapshot)

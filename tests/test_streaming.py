@@ -67,3 +67,12 @@ def test_version_store_snapshots_and_replays(spark, tmp_path):
             store.record(spark.createDataFrame(rows, schema), b)  # a replay of the same batch
     assert {r.doc_id: r.v for r in store.current().collect()} == {1: "c", 2: "b", 3: "d"}
     assert {r.doc_id: r.v for r in store.current(before_batch=2).collect()} == {1: "a", 2: "b"}
+
+
+def test_version_store_snapshots_grow_apart(spark, tmp_path):
+    schema = spark.createDataFrame([], "doc_id BIGINT, loaded_at TIMESTAMP").schema
+    store = VersionStore(spark, str(tmp_path / "s"), ["doc_id"], ["loaded_at"], schema, compact_every=1)
+    for b in range(7):
+        store.record(spark.createDataFrame([(b, dt.datetime(2024, 1, 1))], schema), b)
+    assert sorted(path.name for path in (tmp_path / "s" / "snapshots").glob("upto=*")) == ["upto=0", "upto=1", "upto=3"]
+    assert sorted(r.doc_id for r in store.current().collect()) == list(range(7))
