@@ -1,14 +1,12 @@
 """Streaming jobs: collections and reports kept current while document versions arrive as files.
 
-Each job reads a folder as a file stream (new files are picked up as they land) and keeps the current
-version of every document with Structured Streaming's own stateful aggregation,
-``groupBy(key).agg(max(struct(order, ...)))`` in update mode: the state store holds one row per key, each
-micro-batch costs in proportion to the batch, and only keys whose version changed are emitted.  An older
-version arriving late changes nothing.  ``foreachBatch`` stores each batch's changes under its batch id
-(``state.VersionStore``), so a replayed batch rewrites the same files.  Progress and state are kept under
-``checkpoint``: running a job again after a stop resumes with the files not yet processed and never
-counts a file twice.  ``available_now`` processes what is there and stops; otherwise the query keeps
-running and is returned.
+Each job reads a folder as a file stream (new files are picked up as they land) and merges every batch into a
+stored collection of current versions (``state.VersionStore``).  A batch is reduced to its latest version per
+document and stored under its batch id, so a replayed batch rewrites the same files, each micro-batch costs in
+proportion to the batch, and memory does not grow with the collection.  An older version arriving late changes
+nothing.  Progress is kept under ``checkpoint``: running a job again after a stop resumes with the files not yet
+processed and never counts a file twice.  ``available_now`` processes what is there and stops; otherwise the
+query keeps running and is returned.
 
 * ``upsert_stays``: the current stay collection.
 * ``arrivals_by_year``: the current arrival fields of every stay; the yearly report with top rooms is
@@ -40,15 +38,8 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_file
     return reader.parquet(folder)
 
 
-def latest_stream(stream: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """Current version per key of a stream of versions (emit in update mode: changed keys only)."""
-    others = [c for c in columns if c not in key and c not in order]
-    agg = stream.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_v"))
-    return agg.select(*[F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in columns])
-
-
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(mode)
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -76,12 +67,7 @@ def upsert_stays(spark: SparkSession, source: str, out: str, checkpoint: str, sc
                  max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the current stay collection under ``out`` from stay versions landing in ``source``."""
     store = stays_store(spark, out, schema)
-    latest = latest_stream(file_stream(spark, source, schema, max_files), ["doc_id"], ["loaded_at"], schema.names)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.record(batch, batch_id)
-
-    return _run(latest, handle, checkpoint, available_now)
+    return _run(file_stream(spark, source, schema, max_files), store.record, checkpoint, available_now)
 
 
 def current_stays(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -96,12 +82,7 @@ def arrivals_by_year(spark: SparkSession, source: str, out: str, checkpoint: str
     """Keep the current arrival fields of every stay under ``out`` from stay versions in ``source``."""
     store = stays_store(spark, out, _subschema(schema, ARRIVAL_FIELDS))
     stream = file_stream(spark, source, schema, max_files).select(*ARRIVAL_FIELDS)
-    latest = latest_stream(stream, ["doc_id"], ["loaded_at"], ARRIVAL_FIELDS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.record(batch, batch_id)
-
-    return _run(latest, handle, checkpoint, available_now)
+    return _run(stream, store.record, checkpoint, available_now)
 
 
 def arrivals_report(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
@@ -113,7 +94,6 @@ def arrivals_report(spark: SparkSession, out: str, size: int = 10) -> DataFrame:
 # ---- stays per existing room --------------------------------------------------------------------
 
 VERSION_SCHEMA = "kind STRING, doc_id BIGINT, room_id BIGINT, description STRING, day_price INT, loaded_at TIMESTAMP"
-VERSION_COLUMNS = ["kind", "doc_id", "room_id", "description", "day_price", "loaded_at"]
 
 
 def popularity_store(spark: SparkSession, out: str) -> VersionStore:
@@ -133,13 +113,7 @@ def room_popularity(spark: SparkSession, stay_source: str, room_source: str, out
         F.lit("room").alias("kind"), "doc_id", F.lit(None).cast("bigint").alias("room_id"), "description",
         "day_price", "loaded_at",
     )
-    latest = latest_stream(stays.unionByName(rooms), ["kind", "doc_id"], ["loaded_at"], VERSION_COLUMNS)
-    store = popularity_store(spark, out)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.record(batch, batch_id)
-
-    return _run(latest, handle, checkpoint, available_now)
+    return _run(stays.unionByName(rooms), popularity_store(spark, out).record, checkpoint, available_now)
 
 
 def room_popularity_report(spark: SparkSession, out: str) -> DataFrame:
@@ -171,18 +145,14 @@ def ingest_documents(spark: SparkSession, source: str, out: str, checkpoint: str
     checked = ingest.check_files(files)
     rejected = ingest.quarantine(checked)
     docs = ingest.accepted_documents(checked).select(*DOCUMENT_STATE_COLUMNS)
-    latest = latest_stream(docs, ["collection", "doc_id"], DOCUMENT_ORDER, DOCUMENT_STATE_COLUMNS)
     store = documents_store(spark, out, docs.schema)
 
     def keep_rejected(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
-    def keep_documents(batch: DataFrame, batch_id: int) -> None:
-        store.record(batch, batch_id)
-
     return [
-        _run(rejected, keep_rejected, f"{checkpoint}/quarantine", available_now, mode="append"),
-        _run(latest, keep_documents, f"{checkpoint}/documents", available_now),
+        _run(rejected, keep_rejected, f"{checkpoint}/quarantine", available_now),
+        _run(docs, store.record, f"{checkpoint}/documents", available_now),
     ]
 
 

@@ -1,8 +1,9 @@
 """Stored collections fed by a stream of changed documents, readable at any time.
 
-A ``VersionStore`` records, per micro-batch, the new current versions of the documents that changed in it
+A ``VersionStore`` records, per micro-batch, the latest version of every document in it
 (``<root>/changes/batch_id=<n>``, overwritten when the batch is replayed, so every batch takes effect once).
-The current collection is the latest version per key over the stored changes.
+The current collection is the latest version per key over the stored changes, so an older version that arrives late
+changes nothing.  These files are the whole state of a stream: none of it is held in memory between batches.
 
 After ``compact_every`` batches, and then each time their number has doubled, the whole current collection is
 written as a snapshot (``<root>/snapshots/upto=<n>``, listed in a small manifest).  Reads start from the newest
@@ -74,9 +75,13 @@ class VersionStore:
         if upto is not None:
             snapshot = self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/upto={upto}")
             rows = snapshot.unionByName(changes.filter(F.col("batch_id") > F.lit(upto)).select(*self.columns))
+        return self._latest(rows)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         ordered = rows.withColumn("_version", F.struct(*self.order))
-        latest = latest_versions(ordered, self.key, "_version", ["_version", *self.columns])
-        return latest.select(*self.columns)
+        others = [c for c in self.columns if c not in self.order]
+        latest = latest_versions(ordered, self.key, "_version", ["_version", *others])
+        return latest.select(*[F.col(f"_version.{c}").alias(c) if c in self.order else F.col(c) for c in self.columns])
 
     def _snapshot_due(self, batches: int) -> bool:
         """Whether ``batches`` is ``compact_every`` times a power of two."""
@@ -85,9 +90,9 @@ class VersionStore:
         times = batches // self.compact_every
         return times & (times - 1) == 0
 
-    def record(self, new_versions: DataFrame, batch_id: int) -> None:
-        """Store one batch's new current versions (replaying a batch rewrites the same files)."""
-        new_versions.select(*self.columns).write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
+    def record(self, versions: DataFrame, batch_id: int) -> None:
+        """Store the latest version per key of one batch of ``versions`` (replaying a batch rewrites the same files)."""
+        self._latest(versions.select(*self.columns)).write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
         if self._snapshot_due(batch_id + 1):
             snapshot = f"{self.root}/snapshots/upto={batch_id}"
             # Built without the snapshot being (re)written, so a replayed batch can overwrite it.
