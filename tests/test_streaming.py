@@ -76,3 +76,11 @@ def test_version_store_snapshots_grow_apart(spark, tmp_path):
         store.record(spark.createDataFrame([(b, dt.datetime(2024, 1, 1))], schema), b)
     assert sorted(path.name for path in (tmp_path / "s" / "snapshots").glob("upto=*")) == ["upto=0", "upto=1", "upto=3"]
     assert sorted(r.doc_id for r in store.current().collect()) == list(range(7))
+
+
+def test_streams_keep_their_state_in_the_stored_collection_only(spark, tmp_path):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    spark.createDataFrame(_rows()[0], schema).write.parquet(str(tmp_path / "landing"))
+    jobs.arrivals_by_year(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"), schema)
+    assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
+    assert jobs.stays_store(spark, str(tmp_path / "out"), schema).current().count() == 3
