@@ -6,9 +6,9 @@ Russian stop words, reduce each word to its Snowball Russian stem.  Everything i
 
 Stemming follows the published Snowball Russian algorithm (M. Porter, "Snowball: a language for
 stemming algorithms", 2001).  The word is split after its first vowel: endings are only removed from the
-part after it (RV).  An anchored regular expression over RV finds the leftmost place where an ending
-matches to the end of the word, which is the longest matching ending, as the algorithm requires.
-Endings that must follow «а» or «я» use a look-behind, which cannot see past the start of RV.
+part after it (RV).  The last letters of RV are looked up among the endings of that length, longest first,
+as the algorithm requires; this costs far less than a regular expression for every word.  Endings that must
+follow «а» or «я» are looked up together with that letter, which must lie in RV as well.
 Each step is a separate projection, so the expression tree stays small and shared steps are computed once.
 """
 
@@ -66,24 +66,7 @@ SUPERLATIVE = ("ейш", "ейше")
 DERIVATIONAL = ("ост", "ость")
 
 
-def _ending(options: tuple[str, ...]) -> str:
-    return "(?:" + "|".join(sorted(options, key=len, reverse=True)) + ")$"
-
-
-def _guarded_ending(after_a: tuple[str, ...], plain: tuple[str, ...]) -> str:
-    return f"(?<=[ая]){_ending(after_a)}|{_ending(plain)}"
-
-
-_RE_GERUND = _guarded_ending(PERFECTIVE_GERUND_1, PERFECTIVE_GERUND_2)
-_RE_ADJECTIVE = _ending(ADJECTIVE)
-_RE_PARTICIPLE = _guarded_ending(PARTICIPLE_1, PARTICIPLE_2)
-_RE_REFLEXIVE = _ending(REFLEXIVE)
-_RE_VERB = _guarded_ending(VERB_1, VERB_2)
-_RE_NOUN = _ending(NOUN)
-_RE_DERIVATIONAL = "(" + "|".join(sorted(DERIVATIONAL, key=len, reverse=True)) + ")$"
-_RE_SUPERLATIVE = _ending(SUPERLATIVE)
 _V, _NV = f"[{VOWELS}]", f"[^{VOWELS}]"
-_RE_RV_PREFIX = f"^({_NV}*{_V})"
 _RE_R2_PREFIX = f"^({_NV}*{_V}{_V}*{_NV}{_NV}*{_V}{_V}*{_NV})"
 
 
@@ -103,54 +86,58 @@ def is_stop_word(word: Column, stop_words: tuple[str, ...] | list[str] = RUSSIAN
     return (fold_yo(word) if fold else word).isin(list(stop_words))
 
 
-def _strip(col: Column, pattern: str) -> Column:
-    return F.regexp_replace(col, pattern, "")
+def _ending_length(text: Column, endings: tuple[str, ...], after_a: tuple[str, ...] = ()) -> Column:
+    """Length of the longest of ``endings`` that ``text`` ends in, or of those ``after_a`` that follow «а» or «я»; 0 if none."""
+    found = F
+    for n in sorted({len(x) for x in endings + after_a}, reverse=True):
+        plain, guarded = [x for x in endings if len(x) == n], [v + x for x in after_a if len(x) == n for v in "ая"]
+        ends = [F.substring(text, -len(x[0]), len(x[0])).isin(x) for x in (plain, guarded) if x]
+        found = found.when(ends[0] | ends[1] if len(ends) > 1 else ends[0], F.lit(n))
+    return found.otherwise(F.lit(0))
+
+
+def _cut(text: Column, length: Column) -> Column:
+    """``text`` without its last ``length`` characters."""
+    return F.substring(text, F.lit(1), F.length(text) - length)
 
 
 def add_russian_stem(df: DataFrame, word: str, out: str) -> DataFrame:
     """Add column ``out``: the Snowball Russian stem of column ``word`` (folded to «е»; null gives "")."""
-    t = {k: f"_stem_{k}" for k in ("w", "pre", "rv", "p2", "g", "r", "a", "v", "s1", "s2", "d", "s3", "sup")}
+    names = ("w", "first", "rv", "g", "r", "a", "ra", "v", "s1", "s2", "d", "s3", "sup", "ss")
+    t = {k: f"_stem_{k}" for k in names}
     c = {k: F.col(v) for k, v in t.items()}
     # Every stage is non-nullable (a null word is taken as ""), so a join or filter on the stem never makes
     # the optimizer infer and push down a null check that would inline all stages into one expression.
-    staged = (
-        df.withColumn(t["w"], F.coalesce(fold_yo(F.col(word)), F.lit("")))
-        .withColumn(t["pre"], F.regexp_extract(c["w"], _RE_RV_PREFIX, 1))
-        .withColumn(t["p2"], F.length(F.regexp_extract(c["w"], _RE_R2_PREFIX, 1)))
-    )
+    staged = df.withColumn(t["w"], F.coalesce(fold_yo(F.col(word)), F.lit("")))
     # Without a vowel, RV is empty and the word stays whole.
-    staged = staged.withColumn(
-        t["rv"], F.when(F.length(c["pre"]) > 0, F.expr(f"substring({t['w']}, length({t['pre']}) + 1)")).otherwise(F.lit(""))
-    ).withColumn(t["pre"], F.when(F.length(c["pre"]) > 0, c["pre"]).otherwise(c["w"])).withColumn(
-        t["p2"], F.when(c["p2"] > 0, c["p2"]).otherwise(F.length(c["w"]))
-    )
+    staged = staged.withColumn(t["first"], F.instr(F.translate(c["w"], VOWELS, VOWELS[0] * len(VOWELS)), VOWELS[0]))
+    staged = staged.withColumn(t["first"], F.when(c["first"] > 0, c["first"]).otherwise(F.length(c["w"])))
+    staged = staged.withColumn(t["rv"], F.substring(c["w"], c["first"] + 1, F.length(c["w"])))
     # Step 1: perfective gerund, else reflexive then adjectival, verb or noun.
-    staged = staged.withColumn(t["g"], _strip(c["rv"], _RE_GERUND)).withColumn(
-        t["r"], _strip(c["rv"], _RE_REFLEXIVE)
-    ).withColumn(t["a"], _strip(c["r"], _RE_ADJECTIVE)).withColumn(t["v"], _strip(c["r"], _RE_VERB))
+    staged = (
+        staged.withColumn(t["g"], _ending_length(c["rv"], PERFECTIVE_GERUND_2, PERFECTIVE_GERUND_1))
+        .withColumn(t["r"], _cut(c["rv"], _ending_length(c["rv"], REFLEXIVE)))
+        .withColumn(t["a"], _ending_length(c["r"], ADJECTIVE)).withColumn(t["ra"], _cut(c["r"], c["a"]))
+        .withColumn(t["v"], _ending_length(c["r"], VERB_2, VERB_1))
+    )
     staged = staged.withColumn(
         t["s1"],
-        F.when(F.length(c["g"]) < F.length(c["rv"]), c["g"])
-        .when(F.length(c["a"]) < F.length(c["r"]), _strip(c["a"], _RE_PARTICIPLE))
-        .when(F.length(c["v"]) < F.length(c["r"]), c["v"])
-        .otherwise(_strip(c["r"], _RE_NOUN)),
+        F.when(c["g"] > 0, _cut(c["rv"], c["g"]))
+        .when(c["a"] > 0, _cut(c["ra"], _ending_length(c["ra"], PARTICIPLE_2, PARTICIPLE_1)))
+        .when(c["v"] > 0, _cut(c["r"], c["v"]))
+        .otherwise(_cut(c["r"], _ending_length(c["r"], NOUN))),
     )
-    # Step 2: a final «и».  Step 3: derivational ending lying wholly in R2.
-    staged = staged.withColumn(t["s2"], _strip(c["s1"], "и$")).withColumn(
-        t["d"], F.regexp_extract(c["s2"], _RE_DERIVATIONAL, 1)
-    )
-    in_r2 = (F.length(c["pre"]) + F.length(c["s2"]) - F.length(c["d"])) >= c["p2"]
-    staged = staged.withColumn(
-        t["s3"],
-        F.when((F.length(c["d"]) > 0) & in_r2, F.expr(f"substring({t['s2']}, 1, length({t['s2']}) - length({t['d']}))"))
-        .otherwise(c["s2"]),
+    # Step 2: a final «и».  Step 3: derivational ending lying wholly in R2, which is looked for only then.
+    staged = staged.withColumn(t["s2"], _cut(c["s1"], _ending_length(c["s1"], ("и",)))).withColumn(
+        t["d"], _ending_length(c["s2"], DERIVATIONAL)
     )
+    before_r2 = F.length(F.regexp_extract(c["w"], _RE_R2_PREFIX, 1))
+    in_r2 = (before_r2 > 0) & (c["first"] + F.length(c["s2"]) - c["d"] >= before_r2)
+    staged = staged.withColumn(t["s3"], F.when((c["d"] > 0) & in_r2, _cut(c["s2"], c["d"])).otherwise(c["s2"]))
     # Step 4: superlative then undouble «н», or undouble «н», or a final soft sign.
-    staged = staged.withColumn(t["sup"], _strip(c["s3"], _RE_SUPERLATIVE))
-    tidy = (
-        F.when(F.length(c["sup"]) < F.length(c["s3"]), F.regexp_replace(c["sup"], "нн$", "н"))
-        .when(c["s3"].rlike("нн$"), F.regexp_replace(c["s3"], "нн$", "н"))
-        .otherwise(_strip(c["s3"], "ь$"))
-    )
-    staged = staged.withColumn(out, F.concat(c["pre"], tidy))
+    staged = staged.withColumn(t["sup"], _ending_length(c["s3"], SUPERLATIVE)).withColumn(t["ss"], _cut(c["s3"], c["sup"]))
+    double = F.substring(c["ss"], -2, 2) == "нн"
+    soft = (c["sup"] == 0) & (F.substring(c["ss"], -1, 1) == "ь")
+    tidy = _cut(c["ss"], F.when(double | soft, F.lit(1)).otherwise(F.lit(0)))
+    staged = staged.withColumn(out, F.concat(F.substring(c["w"], F.lit(1), c["first"]), tidy))
     return staged.drop(*t.values())
