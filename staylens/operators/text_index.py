@@ -49,17 +49,11 @@ def term_frequencies(analyzed: DataFrame, key: str) -> DataFrame:
 
 
 def analyze_fields(df: DataFrame, key: str, fields: dict[str, str | F.Column], stop_words=RUSSIAN_STOP_WORDS) -> DataFrame:
-    """(key, field, term, tf) for several text fields; array fields should be joined to text first."""
-    parts = []
-    for name, expr in fields.items():
-        col = F.col(expr) if isinstance(expr, str) else expr
-        one = df.select(key, col.alias("_text"))
-        tf = term_frequencies(analyze(one, key, "_text", stop_words), key)
-        parts.append(tf.select(key, F.lit(name).alias("field"), "term", "tf"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(key, field, term, tf) for several text fields, from one pass over ``df``; array fields should be joined to text first."""
+    texts = [F.struct(F.lit(name).alias("field"), (F.col(text) if isinstance(text, str) else text).alias("_text")) for name, text in fields.items()]
+    rows = df.select(key, F.explode(F.array(*texts)).alias("_field")).select(key, "_field.*")
+    found = analyze(rows, key, "_text", stop_words, ["field"]).groupBy(key, "field", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return found.select(key, "field", "term", "tf")
 
 
 def build_postings(df: DataFrame, key: str, field: str, stop_words=RUSSIAN_STOP_WORDS) -> DataFrame:

@@ -31,6 +31,8 @@ from staylens.sources.tables import read_table, table_version
 
 DEFAULT_ROOM_QUERY = "люкс"
 DEFAULT_SERVICE_QUERY = "spa"
+#: Stored rows per task that analyses texts: the terms of so many are counted in memory.
+ROWS_PER_TASK = 50_000
 
 
 def description_words(rooms: DataFrame) -> DataFrame:
@@ -153,7 +155,9 @@ def run_stem_description_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_analyze_stay_text(spark: SparkSession, root: str) -> DataFrame:
-    stays = read_current_stays(spark, root, ["card", "services"])
+    # many times as large as the texts, the terms would not fit into tasks that are cut by the size of their input
+    tasks = max(spark.sparkContext.defaultParallelism, -(-read_table(spark, root, "stay_docs").count() // ROWS_PER_TASK))
+    stays = read_current_stays(spark, root, ["card", "services"]).select("doc_id", "card", "services").repartition(tasks, "doc_id")
     return analyze_fields(stays, "doc_id", {"card": "card", "services": F.array_join("services", " ")})
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from functools import lru_cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from plain_text import split_words, stem
 from staylens.functions.text import RUSSIAN_STOP_WORDS
@@ -103,3 +104,13 @@ def test_change_per_term_equals_plain_counts(spark, folder, request):
                 for k, counts in enumerate((term in old, term in new, term in new - old, term in old - new)):
                     n[k] += counts
     assert got == {key: tuple(n) for key, n in want.items()}
+
+
+def test_stays_are_analysed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "ROWS_PER_TASK", 4)
+    rows = spark.range(400).selectExpr("id AS doc_id", "concat('гость ', id, ' гости') AS card", "array('spa', 'spa') AS services", "timestamp'2024-01-01' AS loaded_at")
+    rows.write.parquet(str(tmp_path / "stay_docs.parquet"))
+    found = search.run_analyze_stay_text(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    rows = found.collect()
+    assert Counter((r.field, r.tf) for r in rows) == {("card", 2): 400, ("card", 1): 400, ("services", 2): 400}
+    assert max(Counter(r.task for r in rows).values()) < 60
