@@ -8,7 +8,7 @@ pieces for its characters wins.  All languages and many texts are parsed side by
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +89,18 @@ def suffix_automaton(symbols: np.ndarray, width: int) -> np.ndarray:
     return table
 
 
-@lru_cache(2)
+class _Languages:
+    """Reference texts, sent to every worker.  It builds their automata once and drops them together with the texts, so
+    that they take no memory from what the same workers do later."""
+
+    def __init__(self, texts: tuple[str, ...]):
+        self.texts = texts
+
+    @cached_property
+    def automata(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return _automata(self.texts)
+
+
 def _automata(texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbol of each code point, all languages' tables below each other, and where each begins."""
     lower = alphanumeric()
@@ -105,7 +116,9 @@ def _automata(texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         data, offsets = text_buffer(pa.array([text]))
         tables.append(suffix_automaton(fold(data, offsets, symbol)[0], int(symbol.max()) + 1))
     begin = np.cumsum([0, *map(len, tables)])[:-1]
-    return symbol, np.concatenate([np.where(t > 0, t + b, 0) for t, b in zip(tables, begin)]).ravel(), begin
+    for table, first in zip(tables, begin):
+        np.add(table, np.int32(first), out=table, where=table > 0)
+    return symbol, np.concatenate(tables).ravel(), begin
 
 
 def count_phrases(symbols: np.ndarray, bounds: np.ndarray, tables: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
@@ -140,10 +153,10 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
     """
     found = references(docs.filter(learn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
     langs, texts = sorted(found), tuple(found[x] for x in sorted(found))
-    sent = docs.sparkSession.sparkContext.broadcast(texts)
+    sent = docs.sparkSession.sparkContext.broadcast(_Languages(texts))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol, tables, begin = _automata(sent.value) if langs else (None, None, None)
+        symbol, tables, begin = sent.value.automata if langs else (None, None, None)
         width = int(symbol.max()) + 1 if langs else 0
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
