@@ -27,6 +27,7 @@ from staylens.session import materialize
 from staylens.sources.tables import read_table
 
 ROOMS_PER_BLOCK = 500
+DAY_GROUPS = 32
 NO_END = 2**31
 KIND = ["room_class", "day", "nights"]
 
@@ -81,16 +82,38 @@ def _offer(held: DataFrame, shares: DataFrame, days: np.ndarray) -> DataFrame:
     return materialize(held.groupBy("room_class", "block").cogroup(offered.groupBy("room_class", "block")).applyInPandas(fill, schema))
 
 
+def _deal_days(wanted: pd.DataFrame, free: pd.DataFrame) -> pd.DataFrame:
+    """Deals the stays wanted for some arrival days in one room class to blocks with a room free for as long.
+
+    ``free`` has a row per day and block.  Stays of one day and length are spread evenly, each kind beginning at another block.
+    """
+    free = free.sort_values(["day", "free_nights", "block"])
+    day, nights, stays = (wanted[c].to_numpy(dtype="int64") for c in ("day", "nights", "stays"))
+    lengths = free["day"].to_numpy(dtype="int64") * 2 * NO_END + free["free_nights"].to_numpy(dtype="int64")
+    first = np.searchsorted(lengths, day * 2 * NO_END + nights)
+    blocks = np.searchsorted(lengths, (day + 1) * 2 * NO_END) - first
+    chosen = np.minimum(stays, blocks)
+    kind = np.repeat(np.arange(len(wanted)), chosen)
+    place = np.arange(len(kind)) - np.repeat(np.cumsum(chosen) - chosen, chosen)
+    begin = (day * 7919 + nights * 104729)[kind]
+    share = stays[kind] // blocks[kind] + (place < stays[kind] % blocks[kind])
+    block = free["block"].to_numpy()[first[kind] + (begin + place) % blocks[kind]]
+    return pd.DataFrame({"room_class": wanted["room_class"].to_numpy()[kind], "day": day[kind], "nights": nights[kind], "block": block, "stays": share})
+
+
+def _deal(left: DataFrame, free: DataFrame) -> DataFrame:
+    """Shares of the stays in ``left`` for blocks that have a room free for them: never more rows than stays."""
+    schema = "room_class string, day bigint, nights bigint, block bigint, stays bigint"
+    free = free.select(*[F.col(c).alias("free_nights" if c == "nights" else c) for c in free.columns])  # columns of its own
+    days = F.pmod("day", F.lit(DAY_GROUPS))
+    return left.groupBy("room_class", days).cogroup(free.groupBy("room_class", days)).applyInPandas(_deal_days, schema)
+
+
 def _shares(wanted: DataFrame, placed: list[DataFrame], free: DataFrame) -> DataFrame:
     """What is still wanted, spread evenly over the blocks that have a room free for it."""
     left = reduce(DataFrame.unionByName, [wanted] + [p.select(*KIND, F.lit(-1).cast("bigint").alias("stays")) for p in placed])
     left = left.groupBy(*KIND).agg(F.sum("stays").alias("stays")).filter("stays > 0")
-    fits = left.join(free.withColumnRenamed("nights", "free_nights"), ["room_class", "day"]).filter("free_nights >= nights")
-    kind = Window.partitionBy(*KIND)
-    place = F.row_number().over(kind.orderBy(F.xxhash64("block", "day", "nights"), "block"))
-    blocks = F.count(F.lit(1)).over(kind)
-    share = F.floor(F.col("stays") / blocks) + (place <= F.col("stays") % blocks).cast("bigint")
-    return materialize(fits.select(*KIND, "block", share.alias("stays")).filter("stays > 0"))
+    return materialize(_deal(left, free))
 
 
 def rehouse_double_booked_stays(stay_versions: DataFrame, room_versions: DataFrame, rooms_per_block: int = ROOMS_PER_BLOCK) -> DataFrame:

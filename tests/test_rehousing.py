@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from staylens.plans.rehousing import rehouse_double_booked_stays
+from staylens.plans.rehousing import _deal, rehouse_double_booked_stays
 from staylens.sources.tables import read_table
 
 STAYS = "doc_id BIGINT, arriving_date DATE, staying_period INT, room_id BIGINT, loaded_at TIMESTAMP"
@@ -70,3 +70,14 @@ def test_nothing_to_move(spark):
     rooms = spark.createDataFrame([(1, "Люкс", dt.datetime(2024, 1, 1))], ROOMS)
     assert rehouse_double_booked_stays(spark.createDataFrame([], STAYS), rooms).count() == 0
     assert rehouse_double_booked_stays(spark.createDataFrame([], STAYS), rooms.limit(0)).count() == 0
+
+
+def test_stays_are_dealt_without_pairing_every_length_with_every_block(spark):
+    left = spark.createDataFrame([("a", 1, 2, 3), ("a", 1, 9, 5), ("a", 1, 30, 4), ("a", 2, 1, 7), ("b", 1, 1, 1)], "room_class STRING, day BIGINT, nights BIGINT, stays BIGINT")
+    free = spark.createDataFrame([("a", b, 1, 10 if b < 2 else 5) for b in range(50)] + [("c", 0, 1, 9)], "room_class STRING, block BIGINT, day BIGINT, nights BIGINT")
+    dealt = _deal(left, free)
+    assert "Join" not in dealt._jdf.queryExecution().executedPlan().toString()
+    rows = dealt.collect()
+    short, long = ([r for r in rows if r.nights == n] for n in (2, 9))
+    assert len(rows) == 5 and [r.stays for r in short] == [1, 1, 1] and len({r.block for r in short}) == 3
+    assert {r.block for r in long} == {0, 1} and sorted(r.stays for r in long) == [2, 3]
