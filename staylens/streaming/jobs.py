@@ -135,25 +135,24 @@ def documents_store(spark: SparkSession, out: str, schema: T.StructType) -> Vers
 
 
 def ingest_documents(spark: SparkSession, source: str, out: str, checkpoint: str, file_schema: T.StructType,
-                     max_files: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Parse, check and merge document files landing in ``source``.
 
-    Two queries over the same files: one writes the quarantine (``out/quarantine``), the other keeps the
-    latest accepted document per (collection, id) and stores the changes (``out/documents``).
+    Every file is parsed once.  A batch first writes its quarantine (``out/quarantine``), then the latest accepted
+    document per (collection, id) to the changes (``out/documents``); a replayed batch rewrites both.
     """
-    files = file_stream(spark, source, file_schema, max_files)
-    checked = ingest.check_files(files)
-    rejected = ingest.quarantine(checked)
-    docs = ingest.accepted_documents(checked).select(*DOCUMENT_STATE_COLUMNS)
-    store = documents_store(spark, out, docs.schema)
-
-    def keep_rejected(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-
-    return [
-        _run(rejected, keep_rejected, f"{checkpoint}/quarantine", available_now),
-        _run(docs, store.record, f"{checkpoint}/documents", available_now),
-    ]
+    checked = ingest.check_files(file_stream(spark, source, file_schema, max_files))
+    store = documents_store(spark, out, ingest.accepted_documents(checked).select(*DOCUMENT_STATE_COLUMNS).schema)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            ingest.quarantine(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            store.record(ingest.accepted_documents(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _run(checked, keep, f"{checkpoint}/documents", available_now)
 
 
 def ingested_documents(spark: SparkSession, out: str) -> DataFrame:

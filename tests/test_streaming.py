@@ -84,3 +84,15 @@ def test_streams_keep_their_state_in_the_stored_collection_only(spark, tmp_path)
     jobs.arrivals_by_year(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"), schema)
     assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
     assert jobs.stays_store(spark, str(tmp_path / "out"), schema).current().count() == 3
+
+
+def test_document_files_are_parsed_by_one_stream(spark, tmp_path):
+    files = spark.createDataFrame([  # made up for this test
+        ("a.json", '[{"index": "room", "id": 1, "body": {"day_price": 5}}, {"index": "bar", "id": 2, "body": {}}]', dt.datetime(2024, 1, 2)),
+        ("b.json", "no json", dt.datetime(2024, 1, 1)),
+    ], "file_name STRING, content STRING, received_at TIMESTAMP")
+    files.write.parquet(str(tmp_path / "landing"))
+    jobs.ingest_documents(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"), files.schema)
+    assert [path.name for path in (tmp_path / "ck").iterdir()] == ["documents"]
+    assert [(r.collection, r.doc_id, r.day_price) for r in jobs.ingested_documents(spark, str(tmp_path / "out")).collect()] == [("room", 1, 5)]
+    assert sorted(r.reason for r in jobs.quarantined(spark, str(tmp_path / "out")).collect()) == ["bad_file", "bad_index"]
