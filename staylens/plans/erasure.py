@@ -56,6 +56,7 @@ def erase_guest(versions: DataFrame, rooms: DataFrame, vectors: DataFrame, clien
     others = vectors.withColumn("passport", passport_number("card")).join(erased, "doc_id", "left_anti")
     store.recreate_collection(others.join(passports, "passport", "left_anti").select(vectors.columns), f"{out}/vectors", "clients")
     left = materialize(current_stays(documents))
+    rooms = materialize(rooms)
     star = export_star_schema(left, rooms, f"{out}/star")
     graph = build_stay_graph(left, rooms, f"{out}/graph", frequent_keys(left, "room_id"))
 

@@ -152,3 +152,10 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         assert salted == plain, how
     plan = salted_join(big, small, "room_id", "doc_id", "inner", hot, ["id"], 8)._jdf.queryExecution().toString()
     assert "_salt" in plan
+
+
+def test_numbering_leaves_rows_in_their_partitions(spark):
+    numbered = ranking.number_rows(spark.range(50), [F.col("id").desc()], partitions=4)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.id: r.rank for r in numbered.collect()} == {i: 50 - i for i in range(50)}
